@@ -75,6 +75,34 @@ def least_squares(train: DataFrame, features: str = "features", label: str = "la
     return float(my - mx @ w), w
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give iterative learners at least one partition per core.
+
+    Tree and logistic fits make many passes over their cached input; a small
+    table read from one file would otherwise keep every pass on a single core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def node_stats_budget_mb() -> int:
+    """Memory per task for deep-tree split statistics: larger budgets mean fewer passes.
+
+    A quarter of the heap shared by one executor's task slots, kept within
+    MLlib's default (256 MB) and 1 GB.
+    """
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    conf = spark.sparkContext.getConf()
+    local = spark.sparkContext.master.startswith("local")
+    heap = conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g")
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    heap_mb = float(heap[:-1]) * units.get(heap[-1].lower(), 1) if heap[-1].isalpha() else float(heap) / 2**20
+    slots = spark.sparkContext.defaultParallelism if local else int(conf.get("spark.executor.cores", "1"))
+    return int(min(1024, max(256, heap_mb / 4 / max(1, slots))))
+
+
 def forest_regressor(label: str = "label", trees: int = 200, depth: int = 14) -> RandomForestRegressor:
     """Random forest regression trying every feature at each split, bootstrap rows."""
     return RandomForestRegressor(
@@ -85,8 +113,8 @@ def forest_regressor(label: str = "label", trees: int = 200, depth: int = 14) ->
         bootstrap=True,
         subsamplingRate=1.0,
         seed=SEED,
-        maxMemoryInMB=1024,
         cacheNodeIds=True,
+        maxMemoryInMB=node_stats_budget_mb(),
     )
 
 
@@ -101,9 +129,7 @@ def boosted_regressor(label: str = "label", rounds: int = 300, depth: int = 6, r
         featureSubsetStrategy="0.9",
         lossType="squared",
         seed=SEED,
-        cacheNodeIds=True,
         checkpointInterval=10,
-        maxMemoryInMB=1024,
     )
 
 

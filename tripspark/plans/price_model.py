@@ -28,6 +28,7 @@ from tripspark.operators.splits import exact_split
 from tripspark.operators.validation import FLIGHT_COLUMNS, validate_table
 from tripspark.session import workspace
 from tripspark.sources import store
+from tripspark.sources.fingerprint import input_fingerprint
 from tripspark.sources.tables import read_table
 
 CANDIDATES = ["LinearRegression", "RandomForest", "GradientBoostedTrees"]
@@ -48,6 +49,7 @@ class PriceData:
     spec: PP.FeatureSpec
     median: float
     train_vectors: DataFrame  # (travelCode, features, label), persisted
+    fits: str | None = None  # folder of fitted candidates for this exact input
 
     @property
     def train(self) -> DataFrame:
@@ -76,21 +78,45 @@ def split_price_rows(flights: DataFrame, test_share: float = 0.2, seed: int = 42
     return exact_split(rows, SPLIT_COLUMNS, test_share, seed), median
 
 
-def prepare(flights: DataFrame) -> PriceData:
+def prepare(flights: DataFrame, fits_root: str | None = None) -> PriceData:
+    """Split, fit preprocessing and cache the training vectors.
+
+    With ``fits_root``, fitted candidates are kept below it under a
+    fingerprint of the input files: every fit here is deterministic (fixed
+    seed, hash split), so a later job on unchanged input reuses the fit.
+    """
+    fits = f"{fits_root.rstrip('/')}/{input_fingerprint(flights)}" if fits_root else None
     rows, median = split_price_rows(flights)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     spec = PP.fit_spec(rows.where(~F.col("is_test")), FE.CATEGORICAL, FE.NUMERIC)
-    vectors = (
-        PP.encoder(spec)
-        .transform(rows.where(~F.col("is_test")))
-        .select("travelCode", "features", F.col("price").alias("label"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    return PriceData(rows, spec, median, vectors)
+    vectors = M.spread(
+        PP.encoder(spec).transform(rows.where(~F.col("is_test"))).select(
+            "travelCode", "features", F.col("price").alias("label")
+        )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    return PriceData(rows, spec, median, vectors, fits)
 
 
 def fit_candidate(data: PriceData, name: str) -> PipelineModel:
-    """Fit one candidate on the training vectors; return the full scoring pipeline."""
+    """The full scoring pipeline of one candidate, fitted on the training vectors.
+
+    Reuses the stored fit for identical input when ``data.fits`` holds one;
+    a new fit is stored as a version and marked done only once fully written.
+    """
+    if data.fits is None:
+        return _fit(data, name)
+    root = f"{data.fits}/{name}"
+    done = store.published_version(data.rows.sparkSession, root)
+    if done is not None:
+        return PipelineModel.load(store.version_path(root, done))
+    model = _fit(data, name)
+    version = store.new_version()
+    model.write().save(store.version_path(root, version))
+    store.publish_version(data.rows.sparkSession, root, version)
+    return model
+
+
+def _fit(data: PriceData, name: str) -> PipelineModel:
     enc = PP.encoder(data.spec).stages
     if name == "LinearRegression":
         intercept, weights = M.least_squares(data.train_vectors)
@@ -153,7 +179,7 @@ def train_price(spark: SparkSession, flights: DataFrame, root: str, candidates:
     lists, model name, stored median) and ``<root>/versions/<v>/metrics``; does
     not publish.
     """
-    data = prepare(flights)
+    data = prepare(flights, fits_root=f"{root.rstrip('/')}/fits")
     try:
         models = {name: fit_candidate(data, name) for name in candidates}
         metrics = _metrics_rows({n: predict_test(data, m) for n, m in models.items()})

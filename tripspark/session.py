@@ -19,11 +19,14 @@ from pyspark.sql import SparkSession
 WORKDIR_CONF = "spark.tripspark.dir"
 
 
-def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "tripspark") -> SparkSession:
+def local_session(
+    cores: str = "*", shuffle_partitions: int = 8, app: str = "tripspark", driver_memory: str = "12g"
+) -> SparkSession:
     """A local session tuned like the cluster profile: AQE on, UTC, no UI."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -131,6 +131,16 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+def table_files(data_dir: str, table: str) -> str:
+    """Glob of a table's files: the table itself plus files appended beside it.
+
+    Streaming file sources need a folder or a pattern; this pattern covers
+    ``<table>.parquet`` as a file or folder and any ``<table>-*.parquet`` that
+    lands later.
+    """
+    return f"{data_dir.rstrip('/')}/{table}*.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one travel table stored as ``<data_dir>/<table>.parquet``."""
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))

@@ -21,7 +21,7 @@ from tripspark.session import ensure_checkpoint_dir
 DEFAULT_BUCKETS = 1 << 16
 
 
-def test_quotas(class_counts: dict, test_share: float) -> dict:
+def holdout_quotas(class_counts: dict, test_share: float) -> dict:
     """Test rows per class: floor(share·n_c) each, the remaining places of
     ceil(share·n) to the largest fractional parts, ties by label ascending."""
     share = Fraction(str(test_share))
@@ -58,7 +58,7 @@ def exact_split(
     per_class = {r["_k"]: r["n"] for r in counts.groupBy("_k").agg(F.sum("_n").alias("n")).collect()}
     if strata and any(n < 2 for n in per_class.values()):
         raise ValueError(f"class with one member in {strata}: cannot stratify")
-    quotas = test_quotas(per_class, test_share)
+    quotas = holdout_quotas(per_class, test_share)
     quota = F.lit(None).cast("long")
     for k, q in quotas.items():
         quota = F.when(F.col("_k").eqNullSafe(F.lit(k)), F.lit(q)).otherwise(quota)

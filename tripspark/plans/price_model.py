@@ -32,6 +32,8 @@ from tripspark.sources.fingerprint import input_fingerprint
 from tripspark.sources.tables import read_table
 
 CANDIDATES = ["LinearRegression", "RandomForest", "GradientBoostedTrees"]
+# Version of the feature and fit definitions; stored fits of other versions are not reused.
+FIT_FORMAT = 1
 SPLIT_COLUMNS = ["travelCode", "userCode", "origin", "destination", "flightType", "price", "time", "distance", "agency", "date"]
 EXPERIMENT = "flight-price-regression"
 CANDIDATE_PARAMS = {
@@ -85,7 +87,7 @@ def prepare(flights: DataFrame, fits_root: str | None = None) -> PriceData:
     fingerprint of the input files: every fit here is deterministic (fixed
     seed, hash split), so a later job on unchanged input reuses the fit.
     """
-    fits = f"{fits_root.rstrip('/')}/{input_fingerprint(flights)}" if fits_root else None
+    fits = f"{fits_root.rstrip('/')}/v{FIT_FORMAT}-{input_fingerprint(flights)}" if fits_root else None
     rows, median = split_price_rows(flights)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     spec = PP.fit_spec(rows.where(~F.col("is_test")), FE.CATEGORICAL, FE.NUMERIC)

@@ -39,10 +39,8 @@ def local_session(
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
-    found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
-    return spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return configured or spark.sparkContext.getCheckpointDir()
 
 
 def workspace(spark: SparkSession) -> str:

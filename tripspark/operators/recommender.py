@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tripspark.functions import round_half_up
 from tripspark.operators.sizing import broadcast_if_small
+from tripspark.session import ensure_checkpoint_dir
 
 COLLAB_WEIGHT = 0.7
 AFFINITY_WEIGHT = 0.3
@@ -41,6 +42,44 @@ def interactions(hotels: DataFrame, user_col: str = "userCode", place_col: str =
     )
 
 
+def stay_summary(hotels: DataFrame) -> DataFrame:
+    """(userCode, place, stays, price_sum, price_n): one pass over the stays.
+
+    Null places stay as their own group so per-user prices still count those
+    rows; every recommender table derives from this one aggregate.
+    """
+    return (
+        hotels.where(F.col("userCode").isNotNull())
+        .groupBy("userCode", "place")
+        .agg(
+            F.count(F.lit(1)).alias("stays"),
+            F.sum("price").alias("price_sum"),
+            F.count("price").alias("price_n"),
+        )
+    )
+
+
+class RecommenderInputs:
+    """Interactions and price tables from one checkpointed stay summary.
+
+    The summary (at most one row per user and place) is written to the
+    session's checkpoint folder, so the several uses below read it instead of
+    rescanning the stays, and lost executors do not force a recomputation.
+    """
+
+    def __init__(self, hotels: DataFrame):
+        ensure_checkpoint_dir(hotels.sparkSession)
+        self.summary = stay_summary(hotels).checkpoint()
+        placed = self.summary.where(F.col("place").isNotNull())
+        self.interactions = placed.select("userCode", "place", "stays")
+        self.place_prices = placed.groupBy("place").agg(
+            (F.sum("price_sum") / F.sum("price_n")).alias("avg_price"), F.sum("stays").alias("stays")
+        )
+        self.user_prices = self.summary.groupBy("userCode").agg(
+            (F.sum("price_sum") / F.sum("price_n")).alias("avg_price")
+        )
+
+
 def catalogue(inter: DataFrame) -> DataFrame:
     """Distinct places with at least one stay."""
     return inter.select("place").distinct()
@@ -173,7 +212,11 @@ def collaborative_scores(inter: DataFrame, similarity: DataFrame, candidates: Da
 
 
 def price_affinity(candidates: DataFrame, user_prices: DataFrame, scaled_prices: DataFrame) -> DataFrame:
-    """(userCode, place, x, affinity): closeness of a place's price level to the user's."""
+    """Candidates plus x and affinity: closeness of a place's price level to the user's.
+
+    Every candidate column is kept, so the affinity can be added to already
+    scored candidates without a second join on (user, place).
+    """
     bounds = F.broadcast(price_bounds(scaled_prices))
     x = F.least(
         F.lit(1.0),
@@ -190,8 +233,7 @@ def price_affinity(candidates: DataFrame, user_prices: DataFrame, scaled_prices:
         .crossJoin(bounds)
         .withColumn("x", x)
         .select(
-            "userCode",
-            "place",
+            *candidates.columns,
             "x",
             F.coalesce(F.lit(1.0) - F.abs(F.col("x") - F.col("scaled")), F.lit(0.0)).alias("affinity"),
         )
@@ -223,6 +265,7 @@ def recommend(
     hotels: DataFrame,
     top_n: int = 3,
     weights: tuple[float, float] = (COLLAB_WEIGHT, AFFINITY_WEIGHT),
+    inputs: "RecommenderInputs | None" = None,
 ) -> DataFrame:
     """(userCode, rank, place, score, avg_price, source): top places per user.
 
@@ -232,15 +275,13 @@ def recommend(
     the most-stayed places with a null score and ``source`` ``popular``. Users
     who visited every place get no rows.
     """
-    inter = interactions(hotels)
+    inputs = inputs or RecommenderInputs(hotels)
+    inter, place_prices = inputs.interactions, inputs.place_prices
     sim = place_similarity(inter)
-    place_prices = place_avg_price(hotels)
     scaled = place_price_scaled(place_prices)
-    candidates = unvisited_places(inter)
-    collab = collaborative_scores(inter, sim, candidates)
-    affinity = price_affinity(candidates, user_avg_price(hotels), scaled)
+    collab = collaborative_scores(inter, sim, unvisited_places(inter))
     w_collab, w_affinity = weights
-    scored = collab.join(affinity, ["userCode", "place"]).withColumn(
+    scored = price_affinity(collab, inputs.user_prices, scaled).withColumn(
         "score", F.lit(w_collab) * F.col("collab") + F.lit(w_affinity) * F.col("affinity")
     )
     order = Window.partitionBy("userCode").orderBy(round_half_up("score", 6).desc(), F.col("place").asc())

@@ -197,7 +197,9 @@ def price_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     hotels = _hotels(spark, data_dir)
     inter = R.interactions(hotels)
     scaled = R.place_price_scaled(R.place_avg_price(hotels))
-    return R.price_affinity(R.unvisited_places(inter), R.user_avg_price(hotels), scaled)
+    return R.price_affinity(R.unvisited_places(inter), R.user_avg_price(hotels), scaled).select(
+        "userCode", "place", "x", "affinity"
+    )
 
 
 def recommend_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,12 +217,13 @@ def user_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user: identity, visit history and the recommended places with prices."""
     users = read_table(spark, data_dir, "users")
     hotels = _hotels(spark, data_dir)
-    inter = R.interactions(hotels)
+    inputs = R.RecommenderInputs(hotels)
+    inter = inputs.interactions
     codes = users.select("code").where(F.col("code").isNotNull()).distinct()
     ident = lookup_users(users, codes).withColumnRenamed("code", "userCode")
     history = R.visit_history(users, inter).select("userCode", "visited_text", "n_visited")
     recs = (
-        R.recommend(users, hotels)
+        R.recommend(users, hotels, inputs=inputs)
         .groupBy("userCode")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "place", "avg_price"))).alias("r"))
         .select(

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 # Accepted travel-date texts, after trimming: month/day/year with one separator
 # ('/' or '-'), one or two digit month and day, four digit year; or ISO
 # year-month-day with '-'.
-MONTH_FIRST_PATTERN = r"^(\d{1,2})([/-])(\d{1,2})\2(\d{4})$"
-ISO_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
+TRAVEL_DATE_PATTERN = r"^(\d{1,2}([/-])\d{1,2}\2\d{4}|\d{4}-\d{1,2}-\d{1,2})$"
 
 
 def _as_col(c: str | Column) -> Column:
@@ -22,22 +21,17 @@ def parse_travel_date(text: str | Column) -> Column:
     ``09/26/2019``, ``09-26-2019``, ``9/26/2019`` and ``2019-09-26`` give the
     same date. Day-first text that is not a valid month-first date
     (``13/01/2019``), two-digit years, impossible dates and anything else give
-    null instead of a guess or an error.
+    null instead of a guess or an error. One pattern check fixes the accepted
+    shapes, the separator picks the single format to try, and the strict
+    built-in parser rejects impossible dates.
     """
     t = F.trim(_as_col(text))
-    mdy = t.rlike(MONTH_FIRST_PATTERN)
-    iso = t.rlike(ISO_PATTERN)
-    year = F.when(mdy, F.regexp_extract(t, MONTH_FIRST_PATTERN, 4)).when(
-        iso, F.regexp_extract(t, ISO_PATTERN, 1)
+    parsed = (
+        F.when(t.contains("/"), F.try_to_date(t, "M/d/yyyy"))
+        .when(F.instr(t, "-") == 5, F.try_to_date(t, "yyyy-M-d"))
+        .otherwise(F.try_to_date(t, "M-d-yyyy"))
     )
-    month = F.when(mdy, F.regexp_extract(t, MONTH_FIRST_PATTERN, 1)).when(
-        iso, F.regexp_extract(t, ISO_PATTERN, 2)
-    )
-    day = F.when(mdy, F.regexp_extract(t, MONTH_FIRST_PATTERN, 3)).when(
-        iso, F.regexp_extract(t, ISO_PATTERN, 3)
-    )
-    canonical = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(mdy | iso, F.try_to_date(canonical, "yyyy-MM-dd"))
+    return F.when(t.rlike(TRAVEL_DATE_PATTERN), parsed)
 
 
 def calendar_columns(date: str | Column) -> dict[str, Column]:

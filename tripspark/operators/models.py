@@ -32,33 +32,33 @@ FOREST_CLASSIFIER = {"numTrees": 300, "maxDepth": 8}
 LOGISTIC_MAX_ITER = 1000
 
 
-def _moment_partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    n, sx, sy, sxx, sxy, syy = 0, None, 0.0, None, None, 0.0
-    for b in batches:
-        if b.empty:
-            continue
-        x = np.stack(b["x"].to_numpy()).astype(np.float64)
-        y = b["y"].to_numpy(dtype=np.float64)
-        if sx is None:
-            d = x.shape[1]
-            sx, sxx, sxy = np.zeros(d), np.zeros((d, d)), np.zeros(d)
-        n += len(y)
-        sx += x.sum(axis=0)
-        sy += y.sum()
-        sxx += x.T @ x
-        sxy += x.T @ y
-        syy += float(y @ y)
-    if n:
-        stats = np.concatenate([[n, sy, syy], sx, sxy, sxx.ravel()])
-        yield pd.DataFrame({"pos": np.arange(len(stats)), "v": stats})
-
-
 def least_squares(train: DataFrame, features: str = "features", label: str = "label") -> tuple[float, np.ndarray]:
     """(intercept, weights) minimising the squared error, with an unpenalised intercept.
 
     Solved on centred moments; directions with (numerically) zero variance get
     zero weight, which is the minimum-norm solution.
     """
+    # Defined here so it ships to Python workers by value, with no package install.
+    def _moment_partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n, sx, sy, sxx, sxy, syy = 0, None, 0.0, None, None, 0.0
+        for b in batches:
+            if b.empty:
+                continue
+            x = np.stack(b["x"].to_numpy()).astype(np.float64)
+            y = b["y"].to_numpy(dtype=np.float64)
+            if sx is None:
+                d = x.shape[1]
+                sx, sxx, sxy = np.zeros(d), np.zeros((d, d)), np.zeros(d)
+            n += len(y)
+            sx += x.sum(axis=0)
+            sy += y.sum()
+            sxx += x.T @ x
+            sxy += x.T @ y
+            syy += float(y @ y)
+        if n:
+            stats = np.concatenate([[n, sy, syy], sx, sxy, sxx.ravel()])
+            yield pd.DataFrame({"pos": np.arange(len(stats)), "v": stats})
+
     rows = train.where(F.col(label).isNotNull()).select(vector_to_array(features).alias("x"), F.col(label).cast("double").alias("y"))
     summed = rows.mapInPandas(_moment_partials, "pos long, v double").groupBy("pos").agg(F.sum("v").alias("v"))
     flat = np.array([r["v"] for r in sorted(summed.collect(), key=lambda r: r["pos"])])

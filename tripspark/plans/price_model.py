@@ -71,12 +71,17 @@ def kept_flights(flights: DataFrame) -> DataFrame:
     return FE.kept_rows(FE.with_travel_date(flights.withColumnsRenamed({"from": "origin", "to": "destination"})))
 
 
-def split_price_rows(flights: DataFrame, test_share: float = 0.2, seed: int = 42) -> tuple[DataFrame, float]:
-    """(feature rows with ``is_test``, median speed) for the kept flights."""
+def price_feature_rows(flights: DataFrame) -> tuple[DataFrame, float]:
+    """(feature rows of the kept flights, their exact median speed)."""
     kept = kept_flights(flights)
     median = kept.select("distance", "time").transform(FE.median_speed).first()["m"]
     median = float(median) if median is not None else 0.0
-    rows = FE.flight_features(kept, median, keep=["travelCode", "userCode", "date"])
+    return FE.flight_features(kept, median, keep=["travelCode", "userCode", "date"]), median
+
+
+def split_price_rows(flights: DataFrame, test_share: float = 0.2, seed: int = 42) -> tuple[DataFrame, float]:
+    """(feature rows with ``is_test``, median speed) for the kept flights."""
+    rows, median = price_feature_rows(flights)
     return exact_split(rows, SPLIT_COLUMNS, test_share, seed), median
 
 
@@ -88,8 +93,13 @@ def prepare(flights: DataFrame, fits_root: str | None = None) -> PriceData:
     seed, hash split), so a later job on unchanged input reuses the fit.
     """
     fits = f"{fits_root.rstrip('/')}/v{FIT_FORMAT}-{input_fingerprint(flights)}" if fits_root else None
-    rows, median = split_price_rows(flights)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    features, median = price_feature_rows(flights)
+    # The split counts its hash buckets and then assigns rows: two reads of the
+    # feature rows, served from one cached copy instead of two scans.
+    features = features.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = exact_split(features, SPLIT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    rows.count()
+    features.unpersist()
     spec = PP.fit_spec(rows.where(~F.col("is_test")), FE.CATEGORICAL, FE.NUMERIC)
     vectors = M.spread(
         PP.encoder(spec).transform(rows.where(~F.col("is_test"))).select(

@@ -63,6 +63,71 @@ FROM c LEFT JOIN e ON e.experiment = c.experiment AND e.k = 1
 """
 
 
+_PRICE_METRICS_CTE = PRICE_REGRESSION_METRICS_SQL.strip()
+
+PRICE_QUALITY_GATE_SQL = f"""
+WITH m AS ({_PRICE_METRICS_CTE}),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY eval_id ORDER BY RMSE,
+             CASE model_name WHEN 'LinearRegression' THEN 0 WHEN 'RandomForest' THEN 1 WHEN 'XGBoost' THEN 2
+                             WHEN 'GradientBoostedTrees' THEN 3 ELSE 4 END, model_name) AS k FROM m)
+SELECT eval_id, model_name AS winner, RMSE, R2, ROUND(R2 * 10000) >= 9000 AS passed FROM r WHERE k = 1
+"""
+
+_GENDER_METRICS_CTE = GENDER_CLASSIFICATION_METRICS_SQL.strip()
+
+GENDER_MAJORITY_BASELINE_SQL = f"""
+WITH m AS ({_GENDER_METRICS_CTE}),
+b AS (SELECT eval_id, FLOOR(MAX(c) / SUM(c) * 10000 + 0.5) / 10000 AS baseline
+      FROM (SELECT eval_id, actual, COUNT(*) AS c FROM (SELECT DISTINCT eval_id, row_id, actual FROM gender_holdout)
+            GROUP BY 1, 2) GROUP BY 1),
+w AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY eval_id ORDER BY macro_f1 DESC,
+             CASE model_name WHEN 'LogisticRegression' THEN 0 WHEN 'RandomForest' THEN 1 ELSE 2 END, model_name) AS k
+      FROM m)
+SELECT b.eval_id, b.baseline, w.model_name AS best_model, w.accuracy AS best_accuracy,
+       ROUND(w.accuracy * 10000) <= ROUND(b.baseline * 10000) + 300 AS near_baseline
+FROM b LEFT JOIN w ON w.eval_id = b.eval_id AND w.k = 1
+"""
+
+GENDER_CLASSIFICATION_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM gender_holdout WHERE predicted IS NOT NULL),
+labels AS (SELECT DISTINCT eval_id, model_name, actual AS label FROM d
+           UNION SELECT DISTINCT eval_id, model_name, predicted FROM d),
+per AS (SELECT l.eval_id, l.model_name, l.label,
+               (SELECT COUNT(*) FROM d WHERE d.eval_id = l.eval_id AND d.model_name = l.model_name
+                  AND d.actual = l.label AND d.predicted = l.label) AS tp,
+               (SELECT COUNT(*) FROM d WHERE d.eval_id = l.eval_id AND d.model_name = l.model_name
+                  AND d.predicted = l.label) AS pc,
+               (SELECT COUNT(*) FROM d WHERE d.eval_id = l.eval_id AND d.model_name = l.model_name
+                  AND d.actual = l.label) AS ac
+        FROM labels l),
+s AS (SELECT *, CASE WHEN pc > 0 THEN tp / pc ELSE 0.0 END AS p, CASE WHEN ac > 0 THEN tp / ac ELSE 0.0 END AS r FROM per),
+f AS (SELECT *, CASE WHEN p + r > 0 THEN 2 * p * r / (p + r) ELSE 0.0 END AS f1 FROM s),
+t AS (SELECT eval_id, model_name, SUM(ac) AS n, SUM(tp) / SUM(ac) AS acc, AVG(p) AS mp, AVG(r) AS mr, AVG(f1) AS mf,
+             SUM(p * ac) / SUM(ac) AS wp, SUM(r * ac) / SUM(ac) AS wr, SUM(f1 * ac) / SUM(ac) AS wf
+      FROM f GROUP BY 1, 2)
+SELECT eval_id, model_name, label AS row, p AS precision, r AS recall, f1, ac AS support FROM f
+UNION ALL SELECT eval_id, model_name, 'accuracy', NULL, NULL, acc, n FROM t
+UNION ALL SELECT eval_id, model_name, 'macro avg', mp, mr, mf, n FROM t
+UNION ALL SELECT eval_id, model_name, 'weighted avg', wp, wr, wf, n FROM t
+"""
+
+GATE_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT ON (run_id) * FROM tracked_runs),
+e AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY train_round ORDER BY metrics.RMSE,
+             CASE run_name WHEN 'LinearRegression' THEN 0 WHEN 'RandomForest' THEN 1 WHEN 'XGBoost' THEN 2
+                           WHEN 'GradientBoostedTrees' THEN 3 ELSE 4 END, run_id) AS k
+      FROM d WHERE metrics IS NOT NULL AND metrics.RMSE IS NOT NULL AND NOT isnan(metrics.RMSE)),
+w AS (SELECT train_round, experiment, run_id, run_name, started_at, metrics.R2 AS r2,
+             COALESCE(NOT isnan(metrics.R2) AND ROUND(metrics.R2 * 10000) >= 9000, false) AS passed
+      FROM e WHERE k = 1)
+SELECT train_round, experiment, run_id, run_name,
+       CASE WHEN isnan(r2) THEN r2 ELSE FLOOR(r2 * 10000 + 0.5) / 10000 END AS R2, passed,
+       LAST(CASE WHEN passed THEN run_id END IGNORE NULLS) OVER (PARTITION BY experiment ORDER BY started_at, run_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS promoted_run
+FROM w
+"""
+
+
 def _price_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "price_holdout").dropDuplicates().where(F.col("predicted").isNotNull())
 

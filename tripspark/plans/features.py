@@ -44,6 +44,54 @@ SELECT travelCode, COALESCE(raw, m) AS distance_per_hour, raw IS NULL AS imputed
 """
 
 
+_FEATURE_ROWS = f"""
+d AS (SELECT *, {DUCKDB_TRAVEL_DATE} AS travel_date FROM flights),
+r AS (SELECT *, CASE WHEN time <> 0 THEN distance / time END AS raw FROM d),
+m AS (SELECT MEDIAN(raw) AS m FROM r),
+f AS (SELECT travelCode, "from" AS origin, "to" AS destination, flightType, agency, time, distance,
+             CAST(month(travel_date) AS INTEGER) AS month, CAST(isodow(travel_date) - 1 AS INTEGER) AS day_of_week,
+             CAST(CASE WHEN isodow(travel_date) >= 6 THEN 1 WHEN travel_date IS NOT NULL THEN 0 END AS INTEGER)
+               AS is_weekend,
+             CAST(quarter(travel_date) AS INTEGER) AS quarter, COALESCE(raw, m) AS distance_per_hour, price,
+             travel_date
+      FROM r, m)
+"""
+
+FLIGHT_FEATURES_SQL = (
+    "WITH "
+    + _FEATURE_ROWS
+    + """SELECT travelCode, origin, destination, flightType, agency, time, distance, month, day_of_week,
+       is_weekend, quarter, distance_per_hour, price FROM f"""
+)
+
+STANDARDIZE_FLIGHT_NUMERICS_SQL = (
+    "WITH "
+    + _FEATURE_ROWS
+    + """, k AS (SELECT * FROM f WHERE price IS NOT NULL AND time IS NOT NULL AND travel_date IS NOT NULL),
+s AS (SELECT 'time' AS "column", 0 AS position, AVG(time) AS mean, STDDEV_POP(time) AS std FROM k
+      UNION ALL SELECT 'distance', 1, AVG(distance), STDDEV_POP(distance) FROM k
+      UNION ALL SELECT 'month', 2, AVG(month), STDDEV_POP(month) FROM k
+      UNION ALL SELECT 'day_of_week', 3, AVG(day_of_week), STDDEV_POP(day_of_week) FROM k
+      UNION ALL SELECT 'is_weekend', 4, AVG(is_weekend), STDDEV_POP(is_weekend) FROM k
+      UNION ALL SELECT 'quarter', 5, AVG(quarter), STDDEV_POP(quarter) FROM k
+      UNION ALL SELECT 'distance_per_hour', 6, AVG(distance_per_hour), STDDEV_POP(distance_per_hour) FROM k)
+SELECT "column", position, mean, std, CASE WHEN std > 0 THEN std ELSE 1.0 END AS scale FROM s"""
+)
+
+ONE_HOT_FLIGHT_CATEGORIES_SQL = f"""
+WITH k AS (SELECT * FROM flights WHERE price IS NOT NULL AND time IS NOT NULL AND ({DUCKDB_TRAVEL_DATE}) IS NOT NULL),
+v AS (SELECT 'from' AS "column", 0 AS o, "from" AS value FROM k UNION SELECT 'to', 1, "to" FROM k
+      UNION SELECT 'flightType', 2, flightType FROM k UNION SELECT 'agency', 3, agency FROM k),
+s AS (SELECT "column", o, value,
+             CAST(ROW_NUMBER() OVER (PARTITION BY "column" ORDER BY value COLLATE "C") - 1 AS INTEGER) AS slot
+      FROM v WHERE value IS NOT NULL),
+c AS (SELECT "column", o, COUNT(*) AS n FROM s GROUP BY 1, 2),
+off AS (SELECT "column", CAST(COALESCE(SUM(n) OVER (ORDER BY o ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+                          AS INTEGER) AS "offset" FROM c)
+SELECT s."column", s.value, s.slot, off."offset" FROM s JOIN off ON off."column" = s."column"
+"""
+
+
 def normalize_flight_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight's date text as a calendar date, month first."""
     flights = read_table(spark, data_dir, "flights")

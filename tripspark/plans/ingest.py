@@ -30,6 +30,20 @@ FROM t WHERE travelCode IS NOT NULL AND userCode IS NOT NULL AND name IS NOT NUL
 INGEST_USERS_SQL = "SELECT code, company, name, gender, age FROM users WHERE gender IS NOT NULL AND age IS NOT NULL"
 
 
+VALIDATE_FLIGHTS_SQL = """
+WITH n AS (SELECT COUNT(*) AS rows,
+                  COUNT(*) FILTER (travelCode IS NULL) + COUNT(*) FILTER (userCode IS NULL)
+                  + COUNT(*) FILTER ("from" IS NULL) + COUNT(*) FILTER ("to" IS NULL)
+                  + COUNT(*) FILTER (flightType IS NULL) + COUNT(*) FILTER (price IS NULL)
+                  + COUNT(*) FILTER (time IS NULL) + COUNT(*) FILTER (distance IS NULL)
+                  + COUNT(*) FILTER (agency IS NULL) + COUNT(*) FILTER (date IS NULL) AS nulls
+           FROM flights)
+SELECT 'columns' AS "check", true AS passed, '' AS observed FROM n
+UNION ALL SELECT 'nulls', nulls = 0, CAST(nulls AS VARCHAR) FROM n
+UNION ALL SELECT 'rows', rows >= 1000, CAST(rows AS VARCHAR) FROM n
+"""
+
+
 def ingest_table(spark: SparkSession, raw: DataFrame, table: str, out: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Write ``raw`` as clean rows plus quarantine under ``out``; return (clean, quarantine)."""
     out = out or run_folder(spark, f"ingest/{table}")

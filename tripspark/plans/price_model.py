@@ -262,7 +262,11 @@ RUN_LOG_SCHEMA = T.StructType(
 
 
 def train_price_model_tracked(
-    spark: SparkSession, data_dir: str, root: str | None = None, log: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    log: str | None = None,
+    candidates: list[str] = CANDIDATES,
 ) -> DataFrame:
     """Price training that appends one run record per candidate to a run log.
 
@@ -273,7 +277,7 @@ def train_price_model_tracked(
     root = root or price_model_root(spark, data_dir)
     log = log or f"{workspace(spark).rstrip('/')}/run_log"
     started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    result = train_price(spark, read_table(spark, data_dir, "flights"), root)
+    result = train_price(spark, read_table(spark, data_dir, "flights"), root, candidates)
     train_round = int(started.timestamp() * 1000)
     records, out = [], []
     best = _pick([{"model": m["model"], "RMSE": m["RMSE_raw"]} for m in result.metrics], "RMSE")
@@ -295,7 +299,12 @@ def train_price_model_tracked(
 
 
 def gated_price_retrain(
-    spark: SparkSession, data_dir: str, minimum_r2: float = 0.90, root: str | None = None, min_rows: int = 1000
+    spark: SparkSession,
+    data_dir: str,
+    minimum_r2: float = 0.90,
+    root: str | None = None,
+    min_rows: int = 1000,
+    candidates: list[str] = CANDIDATES,
 ) -> DataFrame:
     """Validate flights, train, and publish the winner only if its rounded R2 clears the gate.
 
@@ -310,7 +319,7 @@ def gated_price_retrain(
     winner = r2 = None
     gate = False
     if valid:
-        result = train_price(spark, flights, root)
+        result = train_price(spark, flights, root, candidates)
         winner = result.winner
         r2 = next(m["R2"] for m in result.metrics if m["model"] == winner)
         gate = round(r2 * 10000) >= round(minimum_r2 * 10000)

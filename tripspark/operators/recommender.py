@@ -277,11 +277,32 @@ def recommend(
     """
     inputs = inputs or RecommenderInputs(hotels)
     inter, place_prices = inputs.interactions, inputs.place_prices
-    sim = place_similarity(inter)
-    scaled = place_price_scaled(place_prices)
-    collab = collaborative_scores(inter, sim, unvisited_places(inter))
+    return recommend_from_tables(
+        users,
+        inter,
+        place_similarity(inter),
+        place_prices,
+        inputs.user_prices,
+        place_price_scaled(place_prices),
+        top_n,
+        weights,
+    )
+
+
+def recommend_from_tables(
+    users: DataFrame,
+    inter: DataFrame,
+    similarity: DataFrame,
+    place_prices: DataFrame,
+    user_prices: DataFrame,
+    scaled_prices: DataFrame,
+    top_n: int = 3,
+    weights: tuple[float, float] = (COLLAB_WEIGHT, AFFINITY_WEIGHT),
+) -> DataFrame:
+    """``recommend`` over already built recommender tables (fresh or stored)."""
+    collab = collaborative_scores(inter, similarity, unvisited_places(inter))
     w_collab, w_affinity = weights
-    scored = price_affinity(collab, inputs.user_prices, scaled).withColumn(
+    scored = price_affinity(collab, user_prices, scaled_prices).withColumn(
         "score", F.lit(w_collab) * F.col("collab") + F.lit(w_affinity) * F.col("affinity")
     )
     order = Window.partitionBy("userCode").orderBy(round_half_up("score", 6).desc(), F.col("place").asc())

@@ -266,6 +266,29 @@ def build_recommender(spark: SparkSession, data_dir: str, out: str | None = None
     return spark.createDataFrame(list(counts.items()), "artifact string, rows bigint")
 
 
+def recommend_from_store(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Top three places per user served from the published recommender tables.
+
+    Builds and publishes the recommender from hotels when none is published
+    under ``out`` yet, then ranks from the stored tables, the way a serving
+    application reads them, instead of recomputing them from the stays.
+    """
+    from tripspark.sources.store import load_recommender, published_version
+
+    root = out or run_folder(spark, "recommender", "hotels-" + _fingerprint(data_dir))
+    if published_version(spark, root) is None:
+        build_recommender(spark, data_dir, root)
+    t = load_recommender(spark, root)
+    return R.recommend_from_tables(
+        read_table(spark, data_dir, "users"),
+        t["interactions"],
+        t["similarity"],
+        t["place_prices"],
+        t["user_prices"],
+        t["scaled_prices"],
+    )
+
+
 def _fingerprint(path: str) -> str:
     import hashlib
 

@@ -58,24 +58,27 @@ def lookup_users(users: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def _whiskers(prices: DataFrame, stats: DataFrame, by: str) -> DataFrame:
-    """Whisker ends and outlier counts given per-group quartiles."""
+    """Whisker ends and outlier counts given per-group quartiles, in one pass.
+
+    ``lower`` is the smallest price at or above q1 - 1.5 IQR, so a price lies
+    below ``lower`` exactly when it lies below that fence (and likewise above
+    ``upper``): the outlier count needs no second pass. The statistics have
+    one row per group; adaptive execution broadcasts them once their size is
+    known, without an eager check that would compute the quartiles twice.
+    """
     iqr = F.col("q3") - F.col("q1")
     lo_fence = F.col("q1") - F.lit(1.5) * iqr
     hi_fence = F.col("q3") + F.lit(1.5) * iqr
-    bounds = (
-        prices.join(broadcast_if_small(stats), by)
+    ends = (
+        prices.join(stats.select(by, "q1", "q3"), by)
         .groupBy(by)
         .agg(
             F.min(F.when(F.col("price") >= lo_fence, F.col("price"))).alias("lower"),
             F.max(F.when(F.col("price") <= hi_fence, F.col("price"))).alias("upper"),
+            F.count_if((F.col("price") < lo_fence) | (F.col("price") > hi_fence)).alias("outliers"),
         )
     )
-    counted = (
-        prices.join(broadcast_if_small(bounds), by)
-        .groupBy(by)
-        .agg(F.count_if((F.col("price") < F.col("lower")) | (F.col("price") > F.col("upper"))).alias("outliers"))
-    )
-    return stats.join(bounds, by).join(counted, by).select(by, "n", "q1", "median", "q3", "lower", "upper", "outliers")
+    return stats.join(ends, by).select(by, "n", "q1", "median", "q3", "lower", "upper", "outliers")
 
 
 def price_box_stats(flights: DataFrame, by: str = "flightType") -> DataFrame:

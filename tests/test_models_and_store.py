@@ -1,7 +1,6 @@
 """Model fits against exact solutions, saved bundles, publication and the gate."""
 
 import numpy as np
-import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F

@@ -68,3 +68,15 @@ def test_single_member_class_is_an_error(spark):
     df = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "id long, g string")
     with pytest.raises(ValueError):
         exact_split(df, ["id", "g"], 0.2, 42, strata="g")
+
+
+def test_split_with_a_hot_group_of_copies(spark):
+    hot = spark.range(0, 3000).select(F.lit(7).cast("long").alias("id"), F.lit(0).cast("long").alias("g"))
+    rest = spark.range(0, 6000).select(F.col("id"), (F.col("id") % 3).alias("g"))
+    df = hot.unionByName(rest)
+    out = exact_split(df, ["id", "g"], 0.2, 42, buckets=4)
+    assert out.where("is_test").count() == 1800 and out.count() == 9000
+    again = exact_split(df.repartition(7), ["id", "g"], 0.2, 42, buckets=4)
+    def tally(d):
+        return sorted((r["id"], r["g"], r["is_test"], r["count"]) for r in d.groupBy("id", "g", "is_test").count().collect())
+    assert tally(out) == tally(again)

@@ -6,6 +6,12 @@ stratum, the bucket where the test quota is reached. Buckets below it are all
 test, buckets above it all training, and only the rows of that one boundary
 bucket are ranked by hash. The outcome depends on row values and the seed only,
 never on row order or partitioning, and no step sorts a whole stratum.
+
+Identical rows share a hash, so a large group of copies can sit in the
+boundary bucket. Its rows are counted per (row, salt) instead of ranked: the
+boundary's quota is handed out to distinct rows in hash order, then to each
+row's salts, and only rows of one (row, salt) pair are numbered together, so a
+group holding a third of the table is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +25,8 @@ from tripspark.operators.sizing import broadcast_if_small
 from tripspark.session import ensure_checkpoint_dir
 
 DEFAULT_BUCKETS = 1 << 16
+# Salts spreading one group of identical rows in the boundary bucket.
+EDGE_SALTS = 1024
 
 
 def holdout_quotas(class_counts: dict, test_share: float) -> dict:
@@ -49,7 +57,8 @@ def exact_split(
     gets its largest-remainder quota; a class with a single row is an error.
     """
     h = F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in hash_cols])
-    key = F.col(strata) if strata else F.lit("")
+    # Null labels form their own stratum under a sentinel, so equi-joins keep them.
+    key = F.coalesce(F.col(strata).cast("string"), F.lit("\u0000")) if strata else F.lit("")
     tagged = df.withColumns({"_h": h, "_k": key}).withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)))
     ensure_checkpoint_dir(df.sparkSession)
     # The bucket-count table is small; checkpointing it keeps the quota plan
@@ -80,10 +89,35 @@ def exact_split(
     )
     planned = tagged.join(broadcast_if_small(plan, 4 * buckets * max(1, len(quotas))), ["_k", "_b"])
     settled = planned.where(F.col("_side") != "edge").withColumn("is_test", F.col("_side") == "test")
-    edge = planned.where(F.col("_side") == "edge")
-    rank = F.row_number().over(
-        Window.partitionBy("_k", "_b").orderBy("_h", *[F.col(f"`{c}`") for c in hash_cols])
-    )
-    edge = edge.withColumn("is_test", rank <= F.col("_need"))
+    edge = _assign_edge(planned.where(F.col("_side") == "edge"))
     out = settled.unionByName(edge)
     return out.drop("_h", "_k", "_b", "_side", "_need")
+
+
+def _clamp(value, upper):
+    return F.least(F.greatest(value, F.lit(0)), upper)
+
+
+def _assign_edge(edge: DataFrame, salts: int = EDGE_SALTS) -> DataFrame:
+    """Mark exactly ``_need`` rows of each stratum's boundary bucket as test.
+
+    Salts come from row positions, so they are fixed by a checkpoint before
+    anything is counted; every count below then refers to the same rows.
+    Distinct rows take the quota in hash order, then each row's salts in salt
+    order, and within one (row, salt) pair any copies are interchangeable.
+    """
+    salted = edge.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts))).checkpoint()
+    per_salt = salted.groupBy("_k", "_h", "_salt").agg(F.count(F.lit(1)).alias("_cs"), F.first("_need").alias("_need"))
+    per_row = per_salt.groupBy("_k", "_h").agg(F.sum("_cs").alias("_cr"), F.first("_need").alias("_need"))
+    row_before = F.sum("_cr").over(Window.partitionBy("_k").orderBy("_h").rowsBetween(Window.unboundedPreceding, -1))
+    per_row = per_row.withColumn("_tr", _clamp(F.col("_need") - F.coalesce(row_before, F.lit(0)), F.col("_cr")))
+    salt_before = F.sum("_cs").over(
+        Window.partitionBy("_k", "_h").orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    quota = (
+        per_salt.join(per_row.select("_k", "_h", "_tr"), ["_k", "_h"])
+        .withColumn("_ts", _clamp(F.col("_tr") - F.coalesce(salt_before, F.lit(0)), F.col("_cs")))
+        .select("_k", "_h", "_salt", "_ts")
+    )
+    copy = F.row_number().over(Window.partitionBy("_k", "_h", "_salt").orderBy("_h"))
+    return salted.join(quota, ["_k", "_h", "_salt"]).withColumn("is_test", copy <= F.col("_ts")).drop("_salt", "_ts")

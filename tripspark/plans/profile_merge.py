@@ -62,12 +62,14 @@ def _combine(a: str, b: str, name: str) -> Column:
     return F.coalesce(F.col(f"{a}.{name}"), F.lit(0)) + F.coalesce(F.col(f"{b}.{name}"), F.lit(0))
 
 
-def current_state(spark: SparkSession, root: str) -> DataFrame | None:
-    """Latest statistics per user, or None before the first merge."""
+def current_state(spark: SparkSession, root: str, users: DataFrame | None = None) -> DataFrame | None:
+    """Latest statistics per user (only of ``users`` when given), or None before the first merge."""
     try:
         state = spark.read.parquet(f"{root}/state")
     except Exception:  # nothing merged yet
         return None
+    if users is not None:
+        state = state.join(users, "userCode", "left_semi")
     latest = state.groupBy("userCode").agg(F.max_by(F.struct(*SUM_STATS, *SET_STATS), "seq").alias("s"))
     return latest.select("userCode", "s.*")
 
@@ -89,10 +91,9 @@ def merge_batch(spark: SparkSession, root: str, batch: int, flights: DataFrame,
             return False
         seq = (seen["seq"] or 0) + 1
     delta = batch_statistics(flights, hotels)
-    state = current_state(spark, root)
+    state = current_state(spark, root, delta.select("userCode"))
     if state is not None:
-        touched = state.join(delta.select("userCode"), "userCode", "left_semi")
-        merged = delta.alias("d").join(touched.alias("s"), "userCode", "left").select(
+        merged = delta.alias("d").join(state.alias("s"), "userCode", "left").select(
             "userCode", *[_combine("d", "s", c).alias(c) for c in SUM_STATS + SET_STATS]
         )
     else:

@@ -152,12 +152,19 @@ def read_travel_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     Every field is read as text, the missing-value tokens become null, and each
     column of the fixed schema is taken by its header name and cast with
     ``try_cast`` (text that is not a number becomes null instead of failing the
-    job). Columns outside the schema are kept as text, so validation can still
+    job). Surrounding spaces are kept, since they tell value variants apart.
+    Columns outside the schema are kept as text, so validation can still
     see them; a schema column absent from the header becomes an all-null column
     only after ``validate_table`` has seen the header.
     """
     schema = SCHEMAS[table]
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     cleaned = {
         c: F.when(~F.col(f"`{c}`").isin(CSV_NULL_TOKENS), F.col(f"`{c}`")) for c in raw.columns
     }

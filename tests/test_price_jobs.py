@@ -36,6 +36,9 @@ def test_gate_publishes_only_passing_versions(spark, small_dir, clean_dir, scrat
     failed = PM.gated_price_retrain(spark, clean_dir, minimum_r2=0.9999, root=root, candidates=FAST).first()
     assert failed["validation_passed"] and failed["gate_passed"] is False
     assert failed["published_version"] == passed["published_version"]
+    info = store.model_info(spark, root).collect()
+    assert [(r["model"], r["best"], r["winner"]) for r in info] == [("LinearRegression", True, "LinearRegression")]
+    assert info[0]["version"] == passed["published_version"]
 
 
 def test_run_log_appends_and_bundle_scores(spark, clean_dir, scratch):

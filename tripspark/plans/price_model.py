@@ -331,6 +331,13 @@ def gated_price_retrain(
     )
 
 
+def price_model_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics report of the published price model (trained and published first if none is)."""
+    published_price_model(spark, data_dir)
+    info = store.model_info(spark, price_model_root(spark, data_dir))
+    return info.select("version", "winner", "model", "MAE", "RMSE", "R2", "best")
+
+
 def published_price_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, dict]:
     """The published price bundle for these tables, training and publishing one if none exists."""
     root = price_model_root(spark, data_dir)

@@ -110,3 +110,11 @@ def write_metrics(metrics: DataFrame, path: str) -> None:
 
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.json(path)
+
+
+def model_info(spark: SparkSession, root: str) -> DataFrame:
+    """The published version's metrics report: every candidate, the winner flag and name."""
+    version = published_version(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"no model published under {root}")
+    return read_metrics(spark, f"{version_path(root, version)}/metrics").withColumn("version", F.lit(version))

@@ -86,21 +86,25 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def node_stats_budget_mb() -> int:
-    """Memory per task for deep-tree split statistics: larger budgets mean fewer passes.
+    """Memory per task for tree split statistics: larger budgets mean fewer passes.
 
-    A quarter of the heap shared by one executor's task slots, kept within
-    MLlib's default (256 MB) and 1 GB.
+    A quarter of one executor's heap shared by its task slots, at most 1 GB
+    and at least 32 MB. In local mode the heap is the running JVM's; on a
+    cluster it is ``spark.executor.memory``.
     """
-    from pyspark.sql import SparkSession
+    from pyspark import SparkContext
 
-    spark = SparkSession.getActiveSession()
-    conf = spark.sparkContext.getConf()
-    local = spark.sparkContext.master.startswith("local")
-    heap = conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g")
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    heap_mb = float(heap[:-1]) * units.get(heap[-1].lower(), 1) if heap[-1].isalpha() else float(heap) / 2**20
-    slots = spark.sparkContext.defaultParallelism if local else int(conf.get("spark.executor.cores", "1"))
-    return int(min(1024, max(256, heap_mb / 4 / max(1, slots))))
+    sc = SparkContext._active_spark_context
+    if sc.master.startswith("local"):
+        heap_mb = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() / 2**20
+        slots = sc.defaultParallelism
+    else:
+        conf = sc.getConf()
+        heap = conf.get("spark.executor.memory", "1g")
+        units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+        heap_mb = float(heap[:-1]) * units.get(heap[-1].lower(), 1) if heap[-1].isalpha() else float(heap) / 2**20
+        slots = int(conf.get("spark.executor.cores", "1"))
+    return int(min(1024, max(32, heap_mb / 4 / max(1, slots))))
 
 
 def forest_regressor(label: str = "label", trees: int = 200, depth: int = 14) -> RandomForestRegressor:
@@ -130,6 +134,7 @@ def boosted_regressor(label: str = "label", rounds: int = 300, depth: int = 6, r
         lossType="squared",
         seed=SEED,
         checkpointInterval=10,
+        maxMemoryInMB=node_stats_budget_mb(),
     )
 
 
@@ -166,4 +171,5 @@ def forest_classifier(label: str = "label_index", trees: int = 300, depth: int =
         impurity="gini",
         featureSubsetStrategy="sqrt",
         seed=SEED,
+        maxMemoryInMB=node_stats_budget_mb(),
     )

@@ -86,11 +86,14 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def node_stats_budget_mb() -> int:
-    """Memory per task for tree split statistics: larger budgets mean fewer passes.
-
-    A quarter of one executor's heap shared by its task slots, at most 1 GB
-    and at least 32 MB. In local mode the heap is the running JVM's; on a
-    cluster it is ``spark.executor.memory``.
+    """Memory per task for tree split statistics.
+
+    MLlib's default of 256 MB, lowered to a quarter of one executor's heap
+    over its task slots when that is smaller (at least 32 MB), so deep trees
+    do not run a small heap out of memory. Larger budgets were not faster:
+    every partition allocates the group's statistics on each pass. In local
+    mode the heap is the running JVM's; on a cluster it is
+    ``spark.executor.memory``.
     """
     from pyspark import SparkContext
 
@@ -104,7 +107,7 @@ def node_stats_budget_mb() -> int:
         units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
         heap_mb = float(heap[:-1]) * units.get(heap[-1].lower(), 1) if heap[-1].isalpha() else float(heap) / 2**20
         slots = int(conf.get("spark.executor.cores", "1"))
-    return int(min(1024, max(32, heap_mb / 4 / max(1, slots))))
+    return int(min(256, max(32, heap_mb / 4 / max(1, slots))))
 
 
 def forest_regressor(label: str = "label", trees: int = 200, depth: int = 14) -> RandomForestRegressor:

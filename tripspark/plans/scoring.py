@@ -18,8 +18,7 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_flight_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per flight record of each distinct request."""
-    parsed = parse_requests(_requests(spark, data_dir).select("request_id", "endpoint", "body"))
-    return parsed
+    return parse_requests(_requests(spark, data_dir).select("request_id", "endpoint", "body"))
 
 
 def request_missing_fields(spark: SparkSession, data_dir: str) -> DataFrame:

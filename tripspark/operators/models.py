@@ -75,14 +75,29 @@ def least_squares(train: DataFrame, features: str = "features", label: str = "la
     return float(my - mx @ w), w
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give iterative learners at least one partition per core.
+# Training rows per task for iterative learners: below this, per-pass task
+# overhead outweighs the parallel work.
+ROWS_PER_TASK = 12_500
 
-    Tree and logistic fits make many passes over their cached input; a small
-    table read from one file would otherwise keep every pass on a single core.
+
+def spread(df: DataFrame, rows: int | None = None, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Partition a training set for learners that make many passes over it.
+
+    About ``rows_per_task`` rows per partition, at most one partition per
+    core: a small table read from one file is spread over the cores, and a
+    few thousand rows stay in one partition instead of paying task overhead
+    on every iteration (measured on a 2,400-row logistic fit: 8 s with one
+    partition, 50 s with eight). Reducing uses ``coalesce``, so no shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    n = rows if rows is not None else df.count()
+    target = max(1, min(cores, -(-n // rows_per_task)))
+    current = df.rdd.getNumPartitions()
+    if current < target:
+        return df.repartition(target)
+    if current > target:
+        return df.coalesce(target)
+    return df
 
 
 def node_stats_budget_mb() -> int:

@@ -98,13 +98,14 @@ def prepare(flights: DataFrame, fits_root: str | None = None) -> PriceData:
     # feature rows, served from one cached copy instead of two scans.
     features = features.persist(StorageLevel.MEMORY_AND_DISK)
     rows = exact_split(features, SPLIT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    rows.count()
+    n_train = rows.where(~F.col("is_test")).count()
     features.unpersist()
     spec = PP.fit_spec(rows.where(~F.col("is_test")), FE.CATEGORICAL, FE.NUMERIC)
     vectors = M.spread(
         PP.encoder(spec).transform(rows.where(~F.col("is_test"))).select(
             "travelCode", "features", F.col("price").alias("label")
-        )
+        ),
+        rows=n_train,
     ).persist(StorageLevel.MEMORY_AND_DISK)
     return PriceData(rows, spec, median, vectors, fits)
 

@@ -51,6 +51,32 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Buckets of 32,768 bits in the filter of ``likely_among``: 8 MB at most.
+FILTER_BUCKETS = 2048
+
+
+def _filter_bit(key: Column) -> tuple[Column, Column]:
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BUCKETS * 32768))
+    return F.floor(place / 32768).cast("int"), (place % 32768).cast("int")
+
+
+def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` may be in ``wanted``: all that are, and few others.
+
+    The filter has a fixed number of bits, so it can be broadcast whatever the
+    number of keys. An exact join must follow; it then moves few other texts.
+    """
+    bucket, bit = _filter_bit(F.col(key))
+    bits = wanted.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit.cast("long")).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (
+        rows.withColumns({"_bucket": bucket, "_bit": bit})
+        .join(F.broadcast(bits), "_bucket")
+        .where(byte.bitwiseAND(F.expr("shiftleft(1, _bit % 8)")) != 0)
+        .drop("_bucket", "_bit", "_bits")
+    )
+
+
 def map_arrow(df: DataFrame, rows: Callable[[pa.RecordBatch], dict | None], schema: str) -> DataFrame:
     """``df`` through a function from a record batch to the output columns by name."""
 

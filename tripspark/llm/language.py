@@ -20,6 +20,7 @@ from tripspark.llm.common import fold, map_arrow, read_documents
 
 UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
+NO_LETTERS = re.compile(r"[\W\d_]+")
 
 #: Training text per language: documents drawn, characters of each, and dictionary size in bytes.
 SAMPLE_DOCS, SAMPLE_CHARS, DICTIONARY_BYTES = 200, 2_000, 200_000
@@ -47,7 +48,12 @@ def dictionaries(labelled: DataFrame) -> dict[str, bytes]:
         .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", "part"))), lambda x: x["part"]), "\n").alias("text"))
         .collect()
     )
-    return {r["lang"]: r["text"].encode()[-DICTIONARY_BYTES:] for r in sorted(rows, key=lambda r: r["lang"])}
+    return {r["lang"]: letters(r["text"])[-DICTIONARY_BYTES:] for r in sorted(rows, key=lambda r: r["lang"])}
+
+
+def letters(text: str) -> bytes:
+    """Lower-case words of letters, one space apart: case, digits and marks say little about the language."""
+    return NO_LETTERS.sub(" ", text.lower()).strip().encode()
 
 
 def identify(docs: DataFrame, content: dict[str, bytes], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -66,14 +72,14 @@ def identify(docs: DataFrame, content: dict[str, bytes], doc_id: str = "doc_id",
             for name in names:
                 prime = zstandard.ZstdCompressionDict(content[name], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
                 prime.precompute_compress(level=3)
-                models.append(zstandard.ZstdCompressor(dict_data=prime, write_content_size=False))
+                models.append(zstandard.ZstdCompressor(dict_data=prime, write_content_size=False, write_checksum=False))
         found, scores = [], []
         for value in batch.column("text").to_pylist():
             if not names or not value or not LETTER.search(value):
                 found.append(UNDETERMINED)
                 scores.append(0.0)
                 continue
-            data = value.encode()
+            data = letters(value)
             blocks = [data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
             sizes = np.array([sum(len(m.compress(b)) for b in blocks) for m in models])
             best = int(sizes.argmin())

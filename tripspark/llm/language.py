@@ -36,19 +36,21 @@ def dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """Raw dictionary content per language from (doc_id, text, lang) rows.
 
     Draws a bounded, repeatable sample per language in hash order. The driver
-    receives at most ``SAMPLE_DOCS * SAMPLE_CHARS`` characters of each.
+    receives at most ``SAMPLE_DOCS * SAMPLE_CHARS`` characters of each. The
+    languages come in the order of their labelled documents, most first.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "part"), "part")
+    usable = labelled.where("lang is not null and length(text) > 0")
+    sizes = dict(usable.groupBy("lang").count().collect())
     rows = (
-        labelled.where("lang is not null and length(text) > 0")
-        .select("lang", "doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("part"))
+        usable.select("lang", "doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("part"))
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= SAMPLE_DOCS)
         .groupBy("lang")
         .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", "part"))), lambda x: x["part"]), "\n").alias("text"))
         .collect()
     )
-    return {r["lang"]: letters(r["text"])[-DICTIONARY_BYTES:] for r in sorted(rows, key=lambda r: r["lang"])}
+    return {r["lang"]: letters(r["text"])[-DICTIONARY_BYTES:] for r in sorted(rows, key=lambda r: (-sizes[r["lang"]], r["lang"]))}
 
 
 def letters(text: str) -> bytes:
@@ -61,10 +63,10 @@ def identify(docs: DataFrame, content: dict[str, bytes], doc_id: str = "doc_id",
 
     ``score`` is the share of bytes that the best language saves against the
     runner-up. Null texts, texts without a letter, and all texts when no
-    language was learned are ``und`` with score 0. Ties go to the language that
-    sorts first.
+    language was learned are ``und`` with score 0. Ties go to the first in
+    ``content``.
     """
-    names = sorted(content)
+    names = list(content)
     models: list[zstandard.ZstdCompressor] = []
 
     def rows(batch: pa.RecordBatch) -> dict:

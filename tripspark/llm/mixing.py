@@ -25,7 +25,8 @@ WEIGHTS = (5, 2, 1)
 #: No source is used more often than this.
 MOST_PASSES = 3
 
-#: Blocks of all sources together, and the most that one source has. The driver holds one number for each.
+#: Blocks of all sources together, and the most that one source has. The driver holds one number for each,
+#: and the plan of draws, which is broadcast, has at most ``MOST_PASSES`` rows for each.
 ALL_BLOCKS, SOURCE_BLOCKS = 1 << 18, 1024
 
 
@@ -134,17 +135,17 @@ def _plan(blocks: pd.DataFrame, shards: int, seed: int) -> list[tuple]:
     return rows
 
 
-def mixed_rows(docs: DataFrame, shards: int = 64, seed: int = 17) -> DataFrame:
+def mixed_rows(docs: DataFrame, shards: int = 64, seed: int = 17, source: str = "source") -> DataFrame:
     """The mix itself: rows of ``docs``, repeated as drawn, in shuffled shards.
 
     Rows are shuffled within their shard only, by a hash of id and draw.
     """
-    plan, keyed = mix(docs, document_size, shards, seed)
+    plan, keyed = mix(docs, document_size, shards, seed, source)
     drawn = plan.where("times > 0").select(
         F.col("source").alias("_source"), F.col("block").alias("_drawn"), "shard", F.explode(F.sequence(F.lit(1), "times")).alias("_draw")
     )
     return (
-        keyed.join(drawn, keyed["source"].eqNullSafe(drawn["_source"]) & (keyed["_block"] == drawn["_drawn"]))
+        keyed.join(F.broadcast(drawn), keyed[source].eqNullSafe(drawn["_source"]) & (keyed["_block"] == drawn["_drawn"]))
         .repartition(shards, "shard")
         .sortWithinPartitions("shard", F.xxhash64("doc_id", "_draw", F.lit(seed)))
         .select(*docs.columns)
@@ -164,5 +165,5 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("times").alias("times"), F.first("source_size").alias("source_size"), F.first("target").alias("target")
     )
     return keyed.join(
-        totals, keyed["source"].eqNullSafe(totals["_source"]) & (keyed["_block"] == totals["block"]), "left"
+        F.broadcast(totals), keyed["source"].eqNullSafe(totals["_source"]) & (keyed["_block"] == totals["block"]), "left"
     ).select("doc_id", F.col("_size").alias("size"), "source_size", "target", (F.col("_size") * F.col("times")).alias("taken"))

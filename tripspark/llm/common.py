@@ -57,7 +57,7 @@ FILTER_BUCKETS = 2048
 
 def _filter_bit(key: Column) -> tuple[Column, Column]:
     place = F.pmod(F.xxhash64(key), F.lit(FILTER_BUCKETS * 32768))
-    return F.floor(place / 32768).cast("int"), (place % 32768).cast("int")
+    return F.coalesce(F.floor(place / 32768).cast("int"), F.lit(0)), (place % 32768).cast("int")
 
 
 def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

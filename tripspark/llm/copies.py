@@ -36,9 +36,10 @@ def fingerprints(docs: DataFrame, digest_chars: int) -> DataFrame:
     ).select(
         "doc_id",
         "plain",
-        F.sha2(F.col("plain").cast("binary"), 256).alias("text_sha256"),
+        # Never null, which spares joins on it a null check that would hash every text again.
+        F.coalesce(F.sha2(F.col("plain").cast("binary"), 256), F.lit("")).alias("text_sha256"),
         F.struct("chars", (-F.col("doc_id")).alias("rank"), "doc_id", "file", "row").alias("keeper"),
-    ).withColumn("digest", F.substring("text_sha256", 1, digest_chars))
+    ).withColumn("digest", F.coalesce(F.substring("text_sha256", 1, digest_chars), F.lit("")))
 
 
 def keep_states(spark: SparkSession, path: str, batch_bytes: int, digest_chars: int) -> DataFrame:

@@ -32,19 +32,21 @@ HEAD = 65_536
 START_DOCS, START_ROUNDS, ROUNDS = 600, 20, 2
 
 #: Stands for the end of a text; no word is empty.
-END = ""
+END = b""
 
 #: Padded positions that the recursion works on at once.
 GROUP_CELLS = 400_000
 
 
-def tokens(text: str | None) -> list[str]:
-    """Words between ASCII white space with A-Z lowered, then the end of the text."""
-    return [*map(bytes.decode, (text or "").encode().lower().split()), END]
+def tokens(text: str | None) -> list[bytes]:
+    """Words between ASCII white space with A-Z lowered, in UTF-8, then the end of the text."""
+    found = (text or "").encode().lower().split()
+    found.append(END)
+    return found
 
 
-def word_class(word: str) -> int:
-    return OWN_SYMBOLS + zlib.crc32(word[-2:].encode()) % CLASSES
+def word_class(word: bytes) -> int:
+    return OWN_SYMBOLS + zlib.crc32(word[-2:]) % CLASSES
 
 
 @dataclass
@@ -78,8 +80,8 @@ def groups(sequences: list[np.ndarray]) -> list[list[int]]:
     return out
 
 
-def forward(model: Model, group: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray], list[np.ndarray]]:
-    """Log-likelihoods of sequences sorted longest first; scaled forward rows, scales and emissions by position."""
+def forward(model: Model, group: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray], list[np.ndarray], np.ndarray]:
+    """Log-likelihoods of sequences sorted longest first; by position the scaled forward rows, scales, emissions and symbols."""
     sizes = np.array([len(s) for s in group])
     longest = int(sizes[0])
     padded = np.zeros((longest, len(group)), np.int64)
@@ -99,7 +101,7 @@ def forward(model: Model, group: list[np.ndarray]) -> tuple[np.ndarray, list[np.
         alphas.append(alpha)
         scales.append(scale)
         emitted.append(seen)
-    return likelihood, alphas, scales, emitted
+    return likelihood, alphas, scales, emitted, padded
 
 
 def expected_counts(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
@@ -107,7 +109,7 @@ def expected_counts(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
     counts = np.zeros((SYMBOLS + STATES + 1, STATES))
     for members in groups(sequences):
         group = [sequences[i] for i in members]
-        _, alphas, scales, emitted = forward(model, group)
+        _, alphas, scales, emitted, padded = forward(model, group)
         moved = np.zeros((STATES, STATES))
         beta = np.ones_like(alphas[-1])
         shares = [alphas[-1]]
@@ -120,7 +122,7 @@ def expected_counts(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
             shares.append(alphas[t] * beta)
         counts[SYMBOLS : SYMBOLS + STATES] += moved * model.moves
         counts[SYMBOLS + STATES] += shares[-1].sum(axis=0)
-        symbols = np.concatenate([np.array([s[t] for s in group[: len(a)]]) for t, a in enumerate(alphas)][::-1])
+        symbols = np.concatenate([padded[t, : len(a)] for t, a in enumerate(alphas)][::-1])
         share = np.concatenate(shares)
         for state in range(STATES):
             counts[:SYMBOLS, state] += np.bincount(symbols, share[:, state], SYMBOLS)
@@ -131,12 +133,12 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """(word, n) over all texts, ends included."""
 
     def count(batch: pa.RecordBatch) -> dict:
-        found: Counter[str] = Counter()
+        found: Counter[bytes] = Counter()
         for text in batch.column("text").to_pylist():
             found.update(tokens(text))
-        return {"word": pa.array(found.keys(), pa.string()), "n": pa.array(found.values(), pa.int64())}
+        return {"word": pa.array(found.keys(), pa.binary()), "n": pa.array(found.values(), pa.int64())}
 
-    return map_arrow(docs.select("text"), count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return map_arrow(docs.select("text"), count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 class Lexicon(dict):
@@ -144,11 +146,11 @@ class Lexicon(dict):
 
     LIMIT = HEAD + 400_000
 
-    def __init__(self, words: list[str]):
+    def __init__(self, words: list[bytes]):
         super().__init__((w, i) for i, w in enumerate(words))
         self.words = words
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: bytes) -> int:
         if len(self) >= self.LIMIT:
             self.clear()
             self.update((w, i) for i, w in enumerate(self.words))
@@ -156,7 +158,7 @@ class Lexicon(dict):
         return place
 
 
-def coded(docs: DataFrame, head: list[tuple[str, int]], names: list[str]) -> DataFrame:
+def coded(docs: DataFrame, head: list[tuple[bytes, int]], names: list[str]) -> DataFrame:
     """``names`` of ``docs`` with each text's symbols, its sums over frequent words, and its other words.
 
     ``base_log`` adds log10(count + 1) over all frequent words of the text,
@@ -191,13 +193,13 @@ def coded(docs: DataFrame, head: list[tuple[str, int]], names: list[str]) -> Dat
     return map_arrow(
         docs.select(*names, "text"),
         rows,
-        f"{fields}, n_tokens long, head_known long, base_log double, class_log double, symbols binary, rare map<string, long>",
+        f"{fields}, n_tokens long, head_known long, base_log double, class_log double, symbols binary, rare map<binary, long>",
     )
 
 
 _TYPES = {
     "n_tokens": pa.int64(), "head_known": pa.int64(), "base_log": pa.float64(), "class_log": pa.float64(),
-    "symbols": pa.binary(), "rare": pa.map_(pa.string(), pa.int64()),
+    "symbols": pa.binary(), "rare": pa.map_(pa.binary(), pa.int64()),
 }
 
 
@@ -249,7 +251,7 @@ def score(docs: DataFrame, training) -> DataFrame:
     marked = docs.select("doc_id", "text", (~training).alias("held_out"))
     counts = stored(word_counts(marked.where("not held_out")), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    head = [tuple(r) for r in counts.orderBy(F.desc("n"), "word").limit(HEAD).collect()]
+    head = [(bytes(r[0]), r[1]) for r in counts.orderBy(F.desc("n"), "word").limit(HEAD).collect()]
     rows = stored(coded(marked, head, ["doc_id", "held_out"]).withColumn("row", F.monotonically_increasing_id()), "word-symbols")
     model = train(rows.where("not held_out"))
 
@@ -289,7 +291,7 @@ def score(docs: DataFrame, training) -> DataFrame:
     )
 
 
-def _class_sizes(counts: DataFrame, own: set[str]) -> np.ndarray:
+def _class_sizes(counts: DataFrame, own: set[bytes]) -> np.ndarray:
     """Training words plus distinct words of each class, without the words that have their own symbol."""
 
     def classes(batch: pa.RecordBatch) -> dict:

@@ -104,11 +104,11 @@ def mix(docs: DataFrame, size: Callable, shards: int = 64, seed: int = 17, sourc
     last; null texts have size 0. Repeated rows fall into one block.
     """
     spark = docs.sparkSession
-    sized = docs.withColumn("_size", size(F.col("text")).cast("long"))
+    sized = docs.withColumn("_mix_size", size(F.col("text")).cast("long"))
     n_sources = sized.select(F.count_distinct(F.coalesce(F.concat(F.lit("s"), source), F.lit("")))).first()[0]
     per_source = max(1, min(SOURCE_BLOCKS, ALL_BLOCKS // max(n_sources, 1)))
-    keyed = sized.withColumn("_block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(per_source)).cast("int"))
-    blocks = keyed.groupBy(F.col(source).alias("source"), F.col("_block").alias("block")).agg(F.sum("_size").alias("words"))
+    keyed = sized.withColumn("_mix_block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(per_source)).cast("int"))
+    blocks = keyed.groupBy(F.col(source).alias("source"), F.col("_mix_block").alias("block")).agg(F.sum("_mix_size").alias("words"))
     plan = _plan(blocks.toPandas(), shards, seed)
     schema = "source string, block int, shard int, times int, source_size long, target double"
     return spark.createDataFrame(plan, schema), keyed
@@ -142,12 +142,12 @@ def mixed_rows(docs: DataFrame, shards: int = 64, seed: int = 17, source: str =
     """
     plan, keyed = mix(docs, document_size, shards, seed, source)
     drawn = plan.where("times > 0").select(
-        F.col("source").alias("_source"), F.col("block").alias("_drawn"), "shard", F.explode(F.sequence(F.lit(1), "times")).alias("_draw")
+        F.col("source").alias("_mix_source"), F.col("block").alias("_mix_drawn"), F.col("shard").alias("_mix_shard"), F.explode(F.sequence(F.lit(1), "times")).alias("_mix_draw")
     )
     return (
-        keyed.join(F.broadcast(drawn), keyed[source].eqNullSafe(drawn["_source"]) & (keyed["_block"] == drawn["_drawn"]))
-        .repartition(shards, "shard")
-        .sortWithinPartitions("shard", F.xxhash64("doc_id", "_draw", F.lit(seed)))
+        keyed.join(F.broadcast(drawn), keyed[source].eqNullSafe(drawn["_mix_source"]) & (keyed["_mix_block"] == drawn["_mix_drawn"]))
+        .repartition(shards, "_mix_shard")
+        .sortWithinPartitions("_mix_shard", F.xxhash64("doc_id", "_mix_draw", F.lit(seed)))
         .select(*docs.columns)
     )
 
@@ -161,9 +161,9 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, target and words taken of every document in the weighted mix of all sources."""
     docs = read_documents(spark, data_dir).select("doc_id", "source", "text")
     plan, keyed = mix(docs, document_size)
-    totals = plan.groupBy(F.col("source").alias("_source"), "block").agg(
+    totals = plan.groupBy(F.col("source").alias("_mix_source"), "block").agg(
         F.sum("times").alias("times"), F.first("source_size").alias("source_size"), F.first("target").alias("target")
     )
     return keyed.join(
-        F.broadcast(totals), keyed["source"].eqNullSafe(totals["_source"]) & (keyed["_block"] == totals["block"]), "left"
-    ).select("doc_id", F.col("_size").alias("size"), "source_size", "target", (F.col("_size") * F.col("times")).alias("taken"))
+        F.broadcast(totals), keyed["source"].eqNullSafe(totals["_mix_source"]) & (keyed["_mix_block"] == totals["block"]), "left"
+    ).select("doc_id", F.col("_mix_size").alias("size"), "source_size", "target", (F.col("_mix_size") * F.col("times")).alias("taken"))

@@ -50,12 +50,13 @@ def shingles(text: str | None, width: int, hashes: WordHashes) -> np.ndarray:
 
 def trie_keys(grams: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     """The signature prefix of a text in each tree, as one number per tree."""
-    least = np.full(multipliers.shape, np.iinfo(np.uint64).max, np.uint64)
-    for at in range(0, len(grams), 4096):
-        part = grams[at : at + 4096]
-        for index in np.ndindex(multipliers.shape):
-            value = part * multipliers[index]
-            least[index] = min(least[index], (value ^ (value >> np.uint64(32))).min())
+    factors = multipliers.reshape(-1, 1)
+    least = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
+    for at in range(0, len(grams), 512):
+        values = grams[at : at + 512] * factors
+        values ^= values >> np.uint64(32)
+        np.minimum(least, values.min(axis=1), out=least)
+    least = least.reshape(multipliers.shape)
     key = np.zeros(len(least), np.uint64)
     for column in least.T:
         key = (key ^ column) * np.uint64(0xD6E8FEB86659FD93)
@@ -242,9 +243,9 @@ def one_per_class(docs: DataFrame, width: int = WIDTH, threshold: float = THRESH
     """``docs`` with one row of each near-duplicate class: the one with the smallest id."""
     found = near_duplicates(docs, width, threshold)
     first = found.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id") != F.col("class_id"), "text_key")).alias("s"))
-    keep = stored(first.select(F.hex("s.text_key").alias("_key")), "near-kept")
-    keyed = docs.withColumn("_key", F.upper(text_key()))
-    return keyed.join(keep, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    keep = stored(first.select(F.hex("s.text_key").alias("_near_key")), "near-kept")
+    keyed = docs.withColumn("_near_key", F.upper(text_key()))
+    return keyed.join(keep, "_near_key", "left_semi").dropDuplicates(["_near_key"]).select(*docs.columns)
 
 
 def join_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,13 +17,15 @@ from tripspark.llm.common import read_documents, stored
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass every quality rule."""
-    return quality.ledger(docs).where(quality.passes("v1")).select(*docs.columns)
+    whole = docs.select("text", F.struct("*").alias("row"))
+    return quality.ledger(whole).where(quality.passes("v1")).select("row.*")
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the lines that newer documents share with them."""
-    kept = lines.drop_frequent_lines(docs)
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    rest = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    kept = lines.drop_frequent_lines(docs.select("doc_id", "text", F.struct(*rest).alias("rest")))
+    return kept.select("doc_id", "text", F.length("text").cast("long").alias("n_chars"), "rest.*").select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -74,7 +74,7 @@ def test_bundle_round_trip_and_publication(spark, scratch):
 def test_forest_predictions_stay_within_training_labels(spark):
     df, *_ = _design(spark, 300)
     spec = PP.fit_spec(df, ["c"], ["x"])
-    vec = M.spread(PP.encoder(spec).transform(df))
+    vec = M.spread(PP.encoder(spec).transform(df), 300, ["label"])
     model = M.forest_regressor(trees=10, depth=5).fit(vec)
     preds = model.transform(vec).agg(F.min("prediction"), F.max("prediction")).first()
     lo, hi = df.agg(F.min("label"), F.max("label")).first()

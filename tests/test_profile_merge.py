@@ -41,3 +41,34 @@ def test_untouched_users_are_not_rewritten(spark, small_dir, scratch):
     profile_merge.merge_batch(spark, root, 2, flights.where(F.col("userCode") == one_user), hotels.limit(0))
     second = spark.read.parquet(f"{root}/state").where(F.col("seq") == 2)
     assert [r["userCode"] for r in second.select("userCode").collect()] == [one_user]
+
+
+def _profiles(spark, root, users):
+    return sorted(tuple(r) for r in profile_merge.profiles(spark, root, users.where("company is not null")).select("code", "total_flights", "total_hotel_stays").collect())
+
+
+def test_merge_interrupted_before_its_log_row(spark, small_dir, scratch, monkeypatch):
+    flights, hotels, users = (read_table(spark, small_dir, t) for t in ("flights", "hotels", "users"))
+    odd = F.col("userCode") % 2 == 1
+    parts = [(flights.where(c), hotels.where(c)) for c in (odd, ~odd)]
+    write = profile_merge._write_state
+
+    def interrupted(spark, root, rows, batch, seq):
+        rows.withColumn("seq", F.lit(seq)).write.partitionBy("seq").parquet(f"{root}/state")
+        raise KeyboardInterrupt
+
+    want = None
+    for order in ([0, 1], [1, 0]):  # redo the interrupted batch at once, or after another one
+        root = f"{scratch}/profiles-{order[0]}"
+        monkeypatch.setattr(profile_merge, "_write_state", interrupted)
+        try:
+            profile_merge.merge_batch(spark, root, 0, *parts[0])
+        except KeyboardInterrupt:
+            pass
+        monkeypatch.setattr(profile_merge, "_write_state", write)
+        for i in order:
+            assert profile_merge.merge_batch(spark, root, i, *parts[i])
+        want = want or sorted(tuple(r) for r in user_features(users, flights, hotels).select("code", "total_flights", "total_hotel_stays").collect())
+        assert _profiles(spark, root, users) == want
+        profile_merge.compact(spark, root)
+        assert _profiles(spark, root, users) == want

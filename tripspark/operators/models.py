@@ -80,24 +80,14 @@ def least_squares(train: DataFrame, features: str = "features", label: str = "la
 ROWS_PER_TASK = 12_500
 
 
-def spread(df: DataFrame, rows: int | None = None, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def spread(df: DataFrame, rows: int, keys: list[str]) -> DataFrame:
     """Partition a training set for learners that make many passes over it.
 
-    About ``rows_per_task`` rows per partition, at most one partition per
-    core: a small table read from one file is spread over the cores, and a
-    few thousand rows stay in one partition instead of paying task overhead
-    on every iteration (measured on a 2,400-row logistic fit: 8 s with one
-    partition, 50 s with eight). Reducing uses ``coalesce``, so no shuffle.
+    One partition for every ``ROWS_PER_TASK`` rows, dealt out and sorted by
+    ``keys``. Bootstrap samples depend on the partitions, so neither the
+    cluster's size nor the input's layout may decide them.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    n = rows if rows is not None else df.count()
-    target = max(1, min(cores, -(-n // rows_per_task)))
-    current = df.rdd.getNumPartitions()
-    if current < target:
-        return df.repartition(target)
-    if current > target:
-        return df.coalesce(target)
-    return df
+    return df.repartition(max(1, -(-rows // ROWS_PER_TASK)), *keys).sortWithinPartitions(*keys)
 
 
 def node_stats_budget_mb() -> int:

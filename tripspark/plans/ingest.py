@@ -8,7 +8,7 @@ from tripspark.operators.validation import FLIGHT_COLUMNS, validate_table
 from tripspark.plans.features import DUCKDB_TRAVEL_DATE
 from tripspark.session import run_folder
 from tripspark.sources import ingest as G
-from tripspark.sources.tables import read_table
+from tripspark.sources.tables import read_stored, read_table
 
 INGEST_FLIGHTS_SQL = f"""
 WITH t AS (SELECT *, {DUCKDB_TRAVEL_DATE} AS travel_date FROM flights)
@@ -71,4 +71,4 @@ def ingest_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_flights(spark: SparkSession, data_dir: str, min_rows: int = 1000) -> DataFrame:
     """Columns, nulls and row-count checks on the flights table before training."""
-    return validate_table(read_table(spark, data_dir, "flights"), FLIGHT_COLUMNS, min_rows)
+    return validate_table(read_stored(spark, data_dir, "flights"), FLIGHT_COLUMNS, min_rows)

@@ -29,7 +29,7 @@ from tripspark.operators.validation import FLIGHT_COLUMNS, validate_table
 from tripspark.session import workspace
 from tripspark.sources import store
 from tripspark.sources.fingerprint import input_fingerprint
-from tripspark.sources.tables import read_table
+from tripspark.sources.tables import read_stored, read_table
 
 CANDIDATES = ["LinearRegression", "RandomForest", "GradientBoostedTrees"]
 # Version of the feature and fit definitions; stored fits of other versions are not reused.
@@ -89,10 +89,12 @@ def prepare(flights: DataFrame, fits_root: str | None = None) -> PriceData:
     """Split, fit preprocessing and cache the training vectors.
 
     With ``fits_root``, fitted candidates are kept below it under a
-    fingerprint of the input files: every fit here is deterministic (fixed
-    seed, hash split), so a later job on unchanged input reuses the fit.
+    fingerprint of the input's files and plan and of the settings: every fit
+    here is deterministic (fixed seed, hash split), so a later job on unchanged
+    input reuses the fit. Input that is not read from files is always fitted.
     """
-    fits = f"{fits_root.rstrip('/')}/v{FIT_FORMAT}-{input_fingerprint(flights)}" if fits_root else None
+    key = input_fingerprint(flights, str(CANDIDATE_PARAMS)) if fits_root else None
+    fits = f"{fits_root.rstrip('/')}/v{FIT_FORMAT}-{key}" if key else None
     features, median = price_feature_rows(flights)
     # The split counts its hash buckets and then assigns rows: two reads of the
     # feature rows, served from one cached copy instead of two scans.
@@ -105,7 +107,8 @@ def prepare(flights: DataFrame, fits_root: str | None = None) -> PriceData:
         PP.encoder(spec).transform(rows.where(~F.col("is_test"))).select(
             "travelCode", "features", F.col("price").alias("label")
         ),
-        rows=n_train,
+        n_train,
+        ["travelCode", "label"],
     ).persist(StorageLevel.MEMORY_AND_DISK)
     return PriceData(rows, spec, median, vectors, fits)
 
@@ -315,7 +318,7 @@ def gated_price_retrain(
     """
     root = root or price_model_root(spark, data_dir)
     flights = read_table(spark, data_dir, "flights")
-    checks = validate_table(flights, FLIGHT_COLUMNS, min_rows).collect()
+    checks = validate_table(read_stored(spark, data_dir, "flights"), FLIGHT_COLUMNS, min_rows).collect()
     valid = all(r["passed"] for r in checks)
     winner = r2 = None
     gate = False

@@ -13,7 +13,9 @@ Layout under ``root``:
   state partition is written before its log row; a merge interrupted between
   the two is redone into the same ``seq`` partition, replacing the partial one.
 
-The current statistics of a user are those of its highest ``seq``.
+The current statistics of a user are those of its highest logged ``seq``. Every
+``COMPACT_EVERY`` merges, all users are written to one partition, logged without
+a batch number, and older partitions are no longer read.
 """
 
 from __future__ import annotations
@@ -22,11 +24,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripspark.operators.profiles import PROFILE_COLUMNS
+from tripspark.sources.tables import read_if_written
 
 SUM_STATS = [
     "flights", "price_sum", "price_n", "distance_sum", "distance_n", "time_sum", "time_n", "first_n", "economic_n",
     "stays", "hotel_price_sum", "hotel_price_n", "days_sum", "days_n", "total_sum", "total_n",
 ]
+COMPACT_EVERY = 20
 SET_STATS = ["origins", "agencies", "places"]
 
 
@@ -63,11 +67,16 @@ def _combine(a: str, b: str, name: str) -> Column:
 
 
 def current_state(spark: SparkSession, root: str, users: DataFrame | None = None) -> DataFrame | None:
-    """Latest statistics per user (only of ``users`` when given), or None before the first merge."""
-    try:
-        state = spark.read.parquet(f"{root}/state")
-    except Exception:  # nothing merged yet
+    """Latest statistics per user (only of ``users`` when given), or None before the first merge.
+
+    Only logged merges count: a partition whose log row was never written
+    belongs to an interrupted merge.
+    """
+    log = merged_batches(spark, root)
+    if log is None:
         return None
+    start = log.agg(F.coalesce(F.max(F.when(F.col("batch").isNull(), F.col("seq"))), F.lit(0))).first()[0]
+    state = spark.read.parquet(f"{root}/state").join(log.where(F.col("seq") >= start).select("seq"), "seq", "left_semi")
     if users is not None:
         state = state.join(users, "userCode", "left_semi")
     latest = state.groupBy("userCode").agg(F.max_by(F.struct(*SUM_STATS, *SET_STATS), "seq").alias("s"))
@@ -75,10 +84,25 @@ def current_state(spark: SparkSession, root: str, users: DataFrame | None = None
 
 
 def merged_batches(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{root}/merged")
-    except Exception:  # empty log
-        return None
+    return read_if_written(spark, f"{root}/merged")
+
+
+def _write_state(spark: SparkSession, root: str, rows: DataFrame, batch: int | None, seq: int) -> None:
+    """Write one state partition, then the log row that makes it count."""
+    (
+        rows.withColumn("seq", F.lit(seq))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("seq")
+        .parquet(f"{root}/state")
+    )
+    spark.createDataFrame([(batch, seq)], "batch long, seq long").coalesce(1).write.mode("append").parquet(f"{root}/merged")
+
+
+def compact(spark: SparkSession, root: str) -> None:
+    """Write every user's current statistics as one partition; later reads start there."""
+    last = merged_batches(spark, root).agg(F.max("seq")).first()[0]
+    _write_state(spark, root, current_state(spark, root), None, last + 1)
 
 
 def merge_batch(spark: SparkSession, root: str, batch: int, flights: DataFrame, hotels: DataFrame) -> bool:
@@ -103,14 +127,9 @@ def merge_batch(spark: SparkSession, root: str, batch: int, flights: DataFrame,
             *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in SUM_STATS],
             *[F.coalesce(F.col(c), empty).alias(c) for c in SET_STATS],
         )
-    (
-        merged.withColumn("seq", F.lit(seq))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("seq")
-        .parquet(f"{root}/state")
-    )
-    spark.createDataFrame([(batch, seq)], "batch long, seq long").coalesce(1).write.mode("append").parquet(f"{root}/merged")
+    _write_state(spark, root, merged, batch, seq)
+    if seq % COMPACT_EVERY == 0:
+        compact(spark, root)
     return True
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripspark.operators import recommender as R
+from tripspark.sources.tables import read_if_written
 
 PUBLISHED = "published"
 VERSIONS = "versions"
@@ -42,9 +43,8 @@ def publish_version(spark: SparkSession, root: str, version: str) -> None:
 def published_version(spark: SparkSession, root: str) -> str | None:
     """The most recently published version under ``root``, or None."""
     path = f"{root.rstrip('/')}/{PUBLISHED}"
-    try:
-        log = spark.read.parquet(path)
-    except Exception:  # no log yet: nothing has been published
+    log = read_if_written(spark, path)
+    if log is None:
         return None
     latest = log.orderBy(F.col("published_at").desc(), F.col("version").desc()).limit(1).collect()
     return latest[0]["version"] if latest else None

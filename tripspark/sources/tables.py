@@ -8,6 +8,7 @@ supplied CSV schema binds by position.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -146,6 +147,21 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
+def read_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The table with the columns its files really have, for checks of those columns."""
+    return spark.read.parquet(table_path(data_dir, table))
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before its first write; other read errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def read_travel_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a headed CSV export of users, flights or hotels by column name.
 

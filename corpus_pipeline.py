@@ -18,7 +18,10 @@ from tripspark.llm.common import read_documents, stored
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass every quality rule."""
     whole = docs.select("text", F.struct("*").alias("row"))
-    return quality.ledger(whole).where(quality.passes("v1")).select("row.*")
+    # The ledger is written first: a filter on it would otherwise be moved below the
+    # measurements, and each text be measured once per rule.
+    rows = stored(quality.ledger(whole).select("row", *quality.MEASURES, "failure_bits"), "quality-ledger")
+    return rows.where(quality.passes("v1")).select("row.*")
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

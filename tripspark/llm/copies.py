@@ -86,7 +86,7 @@ def find_copies(spark: SparkSession, path: str, batch_bytes: int = 64 << 30, dig
     hits = stored(likely_among(rows, repeated, "digest").select("digest", "plain", "keeper"), "copy-texts")
     known = repeated.select("digest", F.col("keeper").alias("kept"))
     kept_texts = hits.join(known, "digest").where(_same_place(F.col("keeper"), F.col("kept"))).select("digest", F.col("plain").alias("kept_plain"))
-    unequal = stored(hits.join(kept_texts, "digest").where("plain != kept_plain").select("digest").distinct(), "copy-collisions")
+    unequal = stored(hits.join(kept_texts, "digest").where("plain != kept_plain").select("digest"), "copy-collisions").distinct()
 
     result = ("doc_id", "keep_id", "group_size", "kept", "text_sha256")
     place = _same_place(F.col("own"), F.col("keeper"))

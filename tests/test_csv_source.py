@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tripspark.operators.validation import validate_table
+from tripspark.plans.ingest import load_travel_csv
 from tripspark.sources.tables import read_table, read_travel_csv
 
 
@@ -34,3 +35,14 @@ def test_csv_missing_tokens_and_extra_columns(spark, scratch):
     assert "nickname" in users.columns
     checks = {r["check"]: r for r in validate_table(users, ["code", "company", "name", "gender", "age"], 1).collect()}
     assert checks["columns"]["passed"] and not checks["nulls"]["passed"]
+
+
+def test_loaded_tables_feed_other_jobs(spark, scratch):
+    with open(f"{scratch}/u.csv", "w", newline="") as fh:
+        # Made-up customer rows for the test, with quotes, a line break and spaces in the text.
+        fh.write('code,company,name,gender,age\n1,"Ac, ""me""\\ x"," Ana\nB ",none,30\n2,"",None,NA,\n')
+    profile = load_travel_csv(spark, {"users": f"{scratch}/u.csv"}, f"{scratch}/tables")
+    assert {r["column"]: tuple(r)[2:] for r in profile.collect()} == {
+        "code": (2, 0, 2), "company": (2, 1, 1), "name": (2, 1, 1), "gender": (2, 1, 1), "age": (2, 1, 1)}
+    rows = sorted(map(tuple, read_table(spark, f"{scratch}/tables", "users").collect()))
+    assert rows == [(1, 'Ac, "me"\\ x', " Ana\nB ", "none", 30), (2, None, None, None, None)]

@@ -12,6 +12,7 @@ from tripspark.operators import features as FE
 from tripspark.operators import preprocessing as PP
 from tripspark.operators import profiles as P
 from tripspark.operators import recommender as R
+from tripspark.operators.links import broken_links
 from tripspark.operators.validation import validate_table
 
 HOTELS = "travelCode long, userCode long, name string, place string, days int, price double, total double, date string"
@@ -163,3 +164,36 @@ def test_validation_checks(spark):
     nulled = full.withColumn("extra", F.when(F.col("travelCode") == "v", None).otherwise(F.col("extra")))
     checks = validate_table(nulled).collect()
     assert checks[1]["passed"] is False and checks[1]["observed"] == "1000"
+
+
+def test_chosen_users_get_what_everyone_gets(spark):
+    hotels = _fixture_hotels(spark)
+    users = spark.createDataFrame([(u, "Acme", f"U{u}", "none", 30) for u in range(1, 8)], "code long, company string, name string, gender string, age int")
+    full = {}
+    for r in sorted(R.recommend(users, hotels).collect(), key=lambda r: r["rank"]):
+        full.setdefault(r["userCode"], []).append(r["place"])
+    codes = spark.createDataFrame([(1,), (4,), (4,), (99,)], "userCode long")
+    got = {r["userCode"]: r["places"] for r in R.recommend_for(codes, hotels).collect()}
+    assert got == {1: full[1], 4: [], 99: full[7]}  # 4 stayed everywhere, 99 nowhere
+
+
+def test_rankings_are_judged_on_the_next_new_place(spark):
+    stays = [(1, "A", "01/01/2019"), (1, "B", "02/01/2020"), (1, "C", "03/01/2020"), (2, "A", "01/01/2019"),
+             (2, "B", "01/02/2019"), (2, "A", "05/01/2020"), (3, "C", "01/01/2019"), (3, "D", "05/01/2020"), (4, "A", "05/01/2020")]
+    rows = [(i, u, f"H{p}", p, 1, 100.0, 100.0, d) for i, (u, p, d) in enumerate(stays)]
+    out = {r["method"]: r for r in R.evaluate_rankings(spark.createDataFrame(rows, HOTELS), "2020-01-01").collect()}
+    # Only user 1 moves on to a place of the old catalogue that is new to them: B, which user 2 links to A.
+    assert (out["hybrid"]["users"], out["hybrid"]["hits"], out["hybrid"]["mrr"]) == (1, 1, 1.0)
+    none = {r["method"]: r for r in R.evaluate_rankings(spark.createDataFrame(rows[:1], HOTELS), "2020-01-01").collect()}
+    assert (none["popular"]["users"], none["popular"]["hits"], none["popular"]["hit_rate"], none["popular"]["mrr"]) == (0, 0, None, None)
+
+
+def test_broken_links_ignore_exact_copies(spark):
+    user = "code long, company string, name string, gender string, age int"
+    users = spark.createDataFrame([(1, "Acme", "Ana", None, 30)] * 2 + [(2, "Acme", "Bia", None, 30), (2, "Acme", "Bia", "none", 30)], user)
+    flights = spark.createDataFrame([(10, 1), (10, 1), (11, 2), (12, 3)], "travelCode long, userCode long")
+    hotels = spark.createDataFrame([(10, 1, "H", "P"), (11, 1, "H", "P"), (13, 2, "h", "P"), (13, 2, "X", None)],
+                                   "travelCode long, userCode long, name string, place string")
+    got = sorted(tuple(r) for r in broken_links(users, flights, hotels).collect())
+    assert got == [("place_hotels_differ", "P", 3), ("stay_without_flight", "13", 2), ("trip_users_differ", "11", 2),
+                   ("unknown_user", "3", 1), ("user_records_differ", "2", 2)]

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripspark.functions import round_half_up
+from tripspark.functions import parse_travel_date, round_half_up
 from tripspark.operators.sizing import broadcast_if_small
 from tripspark.session import ensure_checkpoint_dir
 
@@ -98,13 +98,13 @@ def place_catalogue(hotels: DataFrame) -> DataFrame:
     )
 
 
-def place_similarity(inter: DataFrame) -> DataFrame:
-    """(place, other, similarity) for every ordered pair of distinct catalogue places.
+def shared_similarity(inter: DataFrame) -> DataFrame:
+    """(place, other, similarity) for every ordered pair of places that some user visited both of.
 
     Co-stay dot products come from a self-join of the per-user stay counts on
     user, restricted to place < other and mirrored afterwards, so each user
-    contributes one row per pair of places they visited. Pairs never co-visited
-    get similarity 0.
+    contributes one row per pair of places they visited. All other pairs have
+    similarity 0, so rankings need only these.
     """
     a, b = inter.alias("a"), inter.alias("b")
     dots = (
@@ -116,23 +116,23 @@ def place_similarity(inter: DataFrame) -> DataFrame:
     norms = inter.groupBy("place").agg(
         F.sqrt(F.sum((F.col("stays") * F.col("stays")).cast("double"))).alias("norm")
     )
-    places = broadcast_if_small(norms)
-    pairs = (
-        places.alias("p")
-        .crossJoin(places.alias("q"))
-        .where(F.col("p.place") != F.col("q.place"))
+    return (
+        dots.join(norms, "place")
+        .join(norms.select(F.col("place").alias("other"), F.col("norm").alias("other_norm")), "other")
         .select(
-            F.col("p.place").alias("place"),
-            F.col("q.place").alias("other"),
-            (F.col("p.norm") * F.col("q.norm")).alias("denom"),
+            "place",
+            "other",
+            F.least(F.lit(1.0), F.col("dot").cast("double") / (F.col("norm") * F.col("other_norm"))).alias("similarity"),
         )
     )
-    return pairs.join(dots, ["place", "other"], "left").select(
-        "place",
-        "other",
-        F.least(F.lit(1.0), F.coalesce(F.col("dot").cast("double"), F.lit(0.0)) / F.col("denom")).alias(
-            "similarity"
-        ),
+
+
+def place_similarity(inter: DataFrame) -> DataFrame:
+    """(place, other, similarity) for every ordered pair of distinct catalogue places."""
+    places = broadcast_if_small(catalogue(inter))
+    pairs = places.crossJoin(places.select(F.col("place").alias("other"))).where(F.col("place") != F.col("other"))
+    return pairs.join(shared_similarity(inter), ["place", "other"], "left").select(
+        "place", "other", F.coalesce("similarity", F.lit(0.0)).alias("similarity")
     )
 
 
@@ -173,13 +173,14 @@ def visited_sets(inter: DataFrame) -> DataFrame:
     return inter.groupBy("userCode").agg(F.collect_set("place").alias("visited"))
 
 
-def unvisited_places(inter: DataFrame) -> DataFrame:
+def unvisited_places(inter: DataFrame, places: DataFrame | None = None) -> DataFrame:
     """(userCode, place): catalogue places each user with stays never visited.
 
-    Each user's visited set is bounded by the catalogue, which is broadcast
-    after a size check; no anti-join shuffle of users x places is needed.
+    ``places`` is the catalogue where ``inter`` holds only some users. Each
+    user's visited set is bounded by the catalogue, which is broadcast after a
+    size check; no anti-join shuffle of users x places is needed.
     """
-    places = broadcast_if_small(catalogue(inter))
+    places = broadcast_if_small(catalogue(inter) if places is None else places)
     return (
         visited_sets(inter)
         .crossJoin(places)
@@ -260,6 +261,30 @@ def cold_start_places(users: DataFrame, inter: DataFrame, top_n: int = 3) -> Dat
     return cold.crossJoin(F.broadcast(ranked)).select("userCode", "rank", "place", "stays")
 
 
+def rank_places(
+    inter: DataFrame,
+    similarity: DataFrame,
+    user_prices: DataFrame,
+    scaled_prices: DataFrame,
+    weights: tuple[float, float] = (COLLAB_WEIGHT, AFFINITY_WEIGHT),
+    codes: DataFrame | None = None,
+) -> DataFrame:
+    """(userCode, place, score, rank) of every catalogue place a user has not visited.
+
+    Best score first, rounded to 6 decimals, ties by place. With ``codes`` (a
+    column userCode) only those users are scored; similarities, prices and the
+    catalogue stay those of all users.
+    """
+    chosen = inter if codes is None else inter.join(codes.select("userCode").distinct(), "userCode", "left_semi")
+    collab = collaborative_scores(chosen, similarity, unvisited_places(chosen, catalogue(inter)))
+    w_collab, w_affinity = weights
+    scored = price_affinity(collab, user_prices, scaled_prices).withColumn(
+        "score", F.lit(w_collab) * F.col("collab") + F.lit(w_affinity) * F.col("affinity")
+    )
+    order = Window.partitionBy("userCode").orderBy(round_half_up("score", 6).desc(), F.col("place").asc())
+    return scored.select("userCode", "place", "score", F.row_number().over(order).cast("int").alias("rank"))
+
+
 def recommend(
     users: DataFrame,
     hotels: DataFrame,
@@ -276,14 +301,13 @@ def recommend(
     who visited every place get no rows.
     """
     inputs = inputs or RecommenderInputs(hotels)
-    inter, place_prices = inputs.interactions, inputs.place_prices
     return recommend_from_tables(
         users,
-        inter,
-        place_similarity(inter),
-        place_prices,
+        inputs.interactions,
+        shared_similarity(inputs.interactions),
+        inputs.place_prices,
         inputs.user_prices,
-        place_price_scaled(place_prices),
+        place_price_scaled(inputs.place_prices),
         top_n,
         weights,
     )
@@ -300,14 +324,8 @@ def recommend_from_tables(
     weights: tuple[float, float] = (COLLAB_WEIGHT, AFFINITY_WEIGHT),
 ) -> DataFrame:
     """``recommend`` over already built recommender tables (fresh or stored)."""
-    collab = collaborative_scores(inter, similarity, unvisited_places(inter))
-    w_collab, w_affinity = weights
-    scored = price_affinity(collab, user_prices, scaled_prices).withColumn(
-        "score", F.lit(w_collab) * F.col("collab") + F.lit(w_affinity) * F.col("affinity")
-    )
-    order = Window.partitionBy("userCode").orderBy(round_half_up("score", 6).desc(), F.col("place").asc())
     warm = (
-        scored.withColumn("rank", F.row_number().over(order).cast("int"))
+        rank_places(inter, similarity, user_prices, scaled_prices, weights)
         .where(F.col("rank") <= top_n)
         .select("userCode", "rank", "place", "score", F.lit("collaborative").alias("source"))
     )
@@ -320,6 +338,79 @@ def recommend_from_tables(
     )
 
 
+def recommend_for(codes: DataFrame, hotels: DataFrame, top_n: int = 3) -> DataFrame:
+    """(userCode, places): the top places of each distinct code in ``codes`` (column userCode), best first.
+
+    Only the listed users are scored, against similarities, prices and
+    popularity of all users. A code without stays gets the most-stayed places;
+    a user who visited every place gets an empty list.
+    """
+    codes = codes.where(F.col("userCode").isNotNull()).select("userCode").distinct()
+    inputs = RecommenderInputs(hotels)
+    inter = inputs.interactions
+    warm = rank_places(
+        inter, shared_similarity(inter), inputs.user_prices, place_price_scaled(inputs.place_prices), codes=codes
+    ).where(F.col("rank") <= top_n)
+    cold = cold_start_places(codes.withColumnRenamed("userCode", "code"), inter, top_n)
+    columns = ["userCode", "rank", "place"]
+    lists = (
+        warm.select(*columns)
+        .unionByName(cold.select(*columns))
+        .groupBy("userCode")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "place"))).alias("ranked"))
+    )
+    none = F.array().cast("array<string>")
+    return codes.join(lists, "userCode", "left").select("userCode", F.coalesce("ranked.place", none).alias("places"))
+
+
+def evaluate_rankings(hotels: DataFrame, cut: str, top_n: int = 3) -> DataFrame:
+    """(method, users, hits, hit_rate, mrr): how well rankings from past stays foresee the next new place.
+
+    Everything is learned from stays before ``cut``. Each user with such stays
+    who later stays at a catalogue place new to them is evaluated on the first
+    one (ties by place), ranked by the recommender's score (``hybrid``) and by
+    number of stays (``popular``). Stays without a place or a readable date are
+    left out. Without evaluated users, hit_rate and mrr are null.
+    """
+    stays = hotels.where(F.col("place").isNotNull()).withColumn("day", parse_travel_date("date"))
+    day = F.lit(cut).cast("date")
+    inputs = RecommenderInputs(stays.where(F.col("day") < day))
+    inter = inputs.interactions
+    targets = (
+        stays.where(F.col("day") >= day)
+        .groupBy("userCode", "place")
+        .agg(F.min("day").alias("day"))
+        .join(catalogue(inter), "place", "left_semi")
+        .join(inter.select("userCode").distinct(), "userCode", "left_semi")
+        .join(inter, ["userCode", "place"], "left_anti")
+        .groupBy("userCode")
+        .agg(F.min(F.struct("day", "place")).alias("first"))
+        .select("userCode", F.col("first.place").alias("target"))
+        .checkpoint()
+    )
+    by_stays = Window.partitionBy("userCode").orderBy(F.col("stays").desc(), F.col("place").asc())
+    ranks = (
+        rank_places(
+            inter, shared_similarity(inter), inputs.user_prices, place_price_scaled(inputs.place_prices), codes=targets
+        )
+        .join(inputs.place_prices.select("place", "stays"), "place")
+        .select("userCode", "place", F.col("rank").alias("hybrid"), F.row_number().over(by_stays).alias("popular"))
+        .join(targets, "userCode")
+        .where(F.col("place") == F.col("target"))
+    )
+    figures = [
+        F.struct(
+            F.lit(method).alias("method"),
+            F.count(F.lit(1)).alias("users"),
+            F.count_if(F.col(method) <= top_n).alias("hits"),
+            F.avg((F.col(method) <= top_n).cast("double")).alias("hit_rate"),
+            F.avg(F.lit(1.0) / F.col(method)).alias("mrr"),
+        )
+        for method in ("hybrid", "popular")
+    ]
+    return ranks.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+
+
 def visit_history(users: DataFrame, inter: DataFrame) -> DataFrame:
     """(userCode, visited, visited_text, n_visited, n_catalogue) per distinct user code.
 

@@ -28,3 +28,22 @@ def validate_table(df: DataFrame, required: list[str] = FLIGHT_COLUMNS, min_rows
         F.struct(F.lit("rows").alias("check"), (F.col("n") >= min_rows).alias("passed"), F.col("n").cast("string").alias("observed")),
     )
     return stats.select(F.inline(checks))
+
+
+def column_profile(df: DataFrame, table: str) -> DataFrame:
+    """(table, column, rows, missing, distinct_values) per column, in one pass over the rows."""
+    names = df.columns
+    figures = [F.count(F.lit(1)).alias("rows")]
+    for i, name in enumerate(names):
+        figures += [F.count(F.col(f"`{name}`")).alias(f"n{i}"), F.count_distinct(F.col(f"`{name}`")).alias(f"d{i}")]
+    columns = [
+        F.struct(
+            F.lit(table).alias("table"),
+            F.lit(name).alias("column"),
+            F.col("rows"),
+            (F.col("rows") - F.col(f"n{i}")).alias("missing"),
+            F.col(f"d{i}").alias("distinct_values"),
+        )
+        for i, name in enumerate(names)
+    ]
+    return df.agg(*figures).select(F.inline(F.array(*columns)))

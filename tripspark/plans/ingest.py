@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tripspark.operators.validation import FLIGHT_COLUMNS, validate_table
+from tripspark.operators.links import broken_links
+from tripspark.operators.validation import FLIGHT_COLUMNS, column_profile, validate_table
 from tripspark.plans.features import DUCKDB_TRAVEL_DATE
 from tripspark.session import run_folder
 from tripspark.sources import ingest as G
-from tripspark.sources.tables import read_stored, read_table
+from tripspark.sources.tables import read_stored, read_table, read_travel_csv, table_path
 
 INGEST_FLIGHTS_SQL = f"""
 WITH t AS (SELECT *, {DUCKDB_TRAVEL_DATE} AS travel_date FROM flights)
@@ -72,3 +75,42 @@ def ingest_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_flights(spark: SparkSession, data_dir: str, min_rows: int = 1000) -> DataFrame:
     """Columns, nulls and row-count checks on the flights table before training."""
     return validate_table(read_stored(spark, data_dir, "flights"), FLIGHT_COLUMNS, min_rows)
+
+
+CHECK_TRAVEL_LINKS_SQL = """
+WITH trips AS (SELECT travelCode, userCode, 0 AS stay FROM flights
+               UNION ALL SELECT travelCode, userCode, 1 FROM hotels)
+SELECT 'unknown_user' AS rule, CAST(userCode AS VARCHAR) AS key, COUNT(*) AS rows
+FROM trips WHERE userCode NOT IN (SELECT code FROM users) GROUP BY userCode
+UNION ALL
+SELECT 'user_records_differ', CAST(code AS VARCHAR), SUM(n)
+FROM (SELECT code, COUNT(*) AS n FROM users GROUP BY code, company, name, gender, age) GROUP BY code HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'trip_users_differ', CAST(travelCode AS VARCHAR), COUNT(*)
+FROM trips GROUP BY travelCode HAVING COUNT(DISTINCT userCode) > 1
+UNION ALL
+SELECT 'stay_without_flight', CAST(travelCode AS VARCHAR), COUNT(*)
+FROM trips GROUP BY travelCode HAVING MIN(stay) = 1
+UNION ALL
+SELECT 'place_hotels_differ', place, COUNT(*)
+FROM hotels WHERE place IS NOT NULL GROUP BY place HAVING COUNT(DISTINCT name) > 1
+"""
+
+
+def check_travel_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys that break a link between users, flights and hotels, one row per rule and key."""
+    return broken_links(*(read_table(spark, data_dir, t) for t in ("users", "flights", "hotels")))
+
+
+def load_travel_csv(spark: SparkSession, files: dict[str, str], out: str) -> DataFrame:
+    """Load headed CSV exports into the typed tables that all other jobs read.
+
+    ``files`` maps a table (users, flights, hotels) to its CSV file or folder. The
+    tables are written below the new folder ``out``, which can then be passed to
+    any job. Returns (table, column, rows, missing, distinct_values) of what was loaded.
+    """
+    profiles = []
+    for table, path in files.items():
+        read_travel_csv(spark, path, table).write.parquet(table_path(out, table))
+        profiles.append(column_profile(read_table(spark, out, table), table))
+    return reduce(DataFrame.unionByName, profiles)

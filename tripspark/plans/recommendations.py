@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripspark.operators import recommender as R
 from tripspark.operators.insights import lookup_users
+from tripspark.plans.features import DUCKDB_TRAVEL_DATE
 from tripspark.session import run_folder
 from tripspark.sources.tables import read_table
 
@@ -128,6 +129,38 @@ FROM allrows LEFT JOIN pp ON pp.place = allrows.place
 """
 )
 
+RECOMMEND_FOR_USERS_SQL = f"""
+WITH ranked AS ({RECOMMEND_PLACES_SQL}),
+codes AS (SELECT DISTINCT userCode FROM hotels WHERE place IS NOT NULL ORDER BY userCode LIMIT 5)
+SELECT codes.userCode, COALESCE(LIST(place ORDER BY rank) FILTER (WHERE place IS NOT NULL), []) AS places
+FROM codes LEFT JOIN ranked ON ranked.userCode = codes.userCode GROUP BY codes.userCode
+"""
+
+EVALUATE_RECOMMENDER_SQL = (
+    f"""
+WITH dated AS (SELECT userCode, place, price, {DUCKDB_TRAVEL_DATE} AS day FROM hotels WHERE place IS NOT NULL),
+history AS (SELECT * FROM dated WHERE day < DATE '2020-01-01'),
+"""
+    + _SCORE_CTES.replace("FROM hotels", "FROM history")
+    + """,
+targets AS (SELECT DISTINCT ON (dated.userCode) dated.userCode, dated.place
+            FROM dated JOIN cand ON cand.userCode = dated.userCode AND cand.place = dated.place
+            WHERE day >= DATE '2020-01-01' ORDER BY dated.userCode, day, dated.place),
+pop AS (SELECT place, SUM(stays) AS stays FROM n GROUP BY place),
+ranked AS (SELECT collab.userCode, collab.place,
+                  ROW_NUMBER() OVER (PARTITION BY collab.userCode ORDER BY FLOOR(1000000 * (0.7 * collab.collab
+                      + 0.3 * COALESCE(1.0 - ABS(aff.x - aff.scaled), 0.0)) + 0.5) DESC, collab.place) AS hybrid,
+                  ROW_NUMBER() OVER (PARTITION BY collab.userCode ORDER BY pop.stays DESC, collab.place) AS popular
+           FROM collab JOIN aff ON aff.userCode = collab.userCode AND aff.place = collab.place
+           JOIN pop ON pop.place = collab.place),
+hit AS (SELECT hybrid, popular FROM ranked JOIN targets USING (userCode, place))
+SELECT 'hybrid' AS method, COUNT(*) AS users, COUNT(*) FILTER (WHERE hybrid <= 3) AS hits,
+       AVG(CAST(hybrid <= 3 AS DOUBLE)) AS hit_rate, AVG(1.0 / hybrid) AS mrr FROM hit
+UNION ALL
+SELECT 'popular', COUNT(*), COUNT(*) FILTER (WHERE popular <= 3), AVG(CAST(popular <= 3 AS DOUBLE)), AVG(1.0 / popular) FROM hit
+"""
+)
+
 VISIT_HISTORY_SQL = """
 WITH n AS (SELECT userCode, place, COUNT(*) AS stays FROM hotels
            WHERE place IS NOT NULL AND userCode IS NOT NULL GROUP BY userCode, place),
@@ -207,6 +240,26 @@ def recommend_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.recommend(read_table(spark, data_dir, "users"), _hotels(spark, data_dir))
 
 
+def recommend_for_users(
+    spark: SparkSession, data_dir: str, codes: list[int] | None = None, top_n: int = 3
+) -> DataFrame:
+    """Top places of chosen users, as a dashboard asks for its selected user.
+
+    Without ``codes``, the five users with stays that have the lowest codes.
+    """
+    hotels = _hotels(spark, data_dir)
+    if codes is None:
+        chosen = hotels.where(F.col("place").isNotNull()).select("userCode").distinct().orderBy("userCode").limit(5)
+    else:
+        chosen = spark.createDataFrame([(c,) for c in codes], "userCode bigint")
+    return R.recommend_for(chosen, hotels, top_n)
+
+
+def evaluate_recommender(spark: SparkSession, data_dir: str, cut: str = "2020-01-01") -> DataFrame:
+    """How often the top three foresee a traveller's next new place, against popular places."""
+    return R.evaluate_rankings(_hotels(spark, data_dir), cut)
+
+
 def visit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visited places, most stays first, with catalogue size."""
     users = read_table(spark, data_dir, "users")

@@ -125,7 +125,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 # Text a CSV export uses for a missing value; lower-case `none` is a gender
 # class, not a missing value, so it is not in the list.
-CSV_NULL_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None"]
+CSV_NULL_TOKENS = ["", "NA", "NaN", "null", "None"]
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -169,6 +169,8 @@ def read_travel_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     column of the fixed schema is taken by its header name and cast with
     ``try_cast`` (text that is not a number becomes null instead of failing the
     job). Surrounding spaces are kept, since they tell value variants apart.
+    Quoted text may hold commas, line breaks and doubled quotes, so one task
+    reads a whole file: large exports should come as many files.
     Columns outside the schema are kept as text, so validation can still
     see them; a schema column absent from the header becomes an all-null column
     only after ``validate_table`` has seen the header.
@@ -179,6 +181,8 @@ def read_travel_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", True)
+        .option("escape", '"')
         .csv(path)
     )
     cleaned = {

@@ -50,7 +50,7 @@ def _window_positions(hashes: Column) -> Column:
     n = F.size(hashes) - 2
     pairs = F.zip_with(_shifted(hashes, 0, n), _shifted(hashes, 1, n), lambda a, b: F.xxhash64(a, b))
     windows = F.zip_with(pairs, _shifted(hashes, 2, n), lambda a, b: F.xxhash64(a, b))
-    return F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    return F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
 
 
 def _repeated_starts(windows: Column) -> Column:
@@ -60,7 +60,7 @@ def _repeated_starts(windows: Column) -> Column:
         F.slice(windows, F.lit(2), F.greatest(F.size(windows) - 1, F.lit(0))),
         lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])),
     )
-    return F.array_sort(F.array_distinct(F.flatten(F.filter(hits, lambda x: x.isNotNull()))))
+    return F.sort_array(F.array_distinct(F.flatten(F.filter(hits, lambda x: x.isNotNull()))))
 
 
 def _covered(starts: Column) -> Column:

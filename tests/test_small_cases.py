@@ -13,6 +13,7 @@ from tripspark.operators import preprocessing as PP
 from tripspark.operators import profiles as P
 from tripspark.operators import recommender as R
 from tripspark.operators.links import broken_links
+from tripspark.operators.quantiles import exact_quantiles
 from tripspark.operators.validation import validate_table
 
 HOTELS = "travelCode long, userCode long, name string, place string, days int, price double, total double, date string"
@@ -197,3 +198,13 @@ def test_broken_links_ignore_exact_copies(spark):
     got = sorted(tuple(r) for r in broken_links(users, flights, hotels).collect())
     assert got == [("place_hotels_differ", "P", 3), ("stay_without_flight", "13", 2), ("trip_users_differ", "11", 2),
                    ("unknown_user", "3", 1), ("user_records_differ", "2", 2)]
+
+
+def test_exact_quantiles_equal_the_built_in_ones(spark):
+    df = spark.range(5000).selectExpr("if(id % 3 = 0, 'a', 'b') as k", "if(id % 11 = 0, null, cast((id * 7919) % 613 as double)) as v")
+    probabilities = [0.0, 0.25, 0.5, 0.9, 1.0]
+    got = {r["k"]: (r["n"], r["q"]) for r in exact_quantiles(df, "v", probabilities, "k").collect()}
+    want = {r["k"]: (r["n"], r["q"]) for r in df.groupBy("k").agg(F.count("v").alias("n"), F.percentile("v", probabilities).alias("q")).collect()}
+    assert {k: n for k, (n, _) in got.items()} == {k: n for k, (n, _) in want.items()}
+    assert all(got[k][1] == pytest.approx(want[k][1]) for k in want)
+    assert tuple(exact_quantiles(df.limit(0), "v", [0.5]).first()) == (0, [None])

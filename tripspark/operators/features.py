@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripspark.functions import calendar_columns, distance_per_hour, parse_travel_date, route_label
+from tripspark.operators.quantiles import exact_quantiles
 
 CATEGORICAL = ["origin", "destination", "flightType", "agency"]
 NUMERIC = ["time", "distance", "month", "day_of_week", "is_weekend", "quarter", "distance_per_hour"]
@@ -30,7 +31,7 @@ def with_raw_speed(flights: DataFrame) -> DataFrame:
 
 def median_speed(flights: DataFrame) -> DataFrame:
     """One row, column ``m``: the exact median of the non-null speeds (mean of the middle two)."""
-    return with_raw_speed(flights).agg(F.median("distance_per_hour").alias("m"))
+    return exact_quantiles(with_raw_speed(flights), "distance_per_hour", [0.5]).select(F.col("q")[0].alias("m"))
 
 
 def median_speed_approx(flights: DataFrame, accuracy: int = 100_000) -> DataFrame:

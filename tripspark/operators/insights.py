@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripspark.functions import route_label
+from tripspark.operators.quantiles import exact_quantiles
 from tripspark.operators.sizing import broadcast_if_small
 
 FORM_FIELDS = ["from", "to", "flightType", "agency"]
@@ -88,9 +89,9 @@ def price_box_stats(flights: DataFrame, by: str = "flightType") -> DataFrame:
     within 1.5 IQR of the box; outliers lie beyond them.
     """
     prices = flights.where(F.col(by).isNotNull() & F.col("price").isNotNull()).select(by, "price")
-    stats = prices.groupBy(by).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile("price", [0.25, 0.5, 0.75]).alias("q")
-    ).select(by, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    stats = exact_quantiles(prices, "price", [0.25, 0.5, 0.75], by).select(
+        by, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")
+    )
     return _whiskers(prices, stats, by)
 
 

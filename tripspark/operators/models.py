@@ -12,10 +12,13 @@ least-squares solver gives.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
+from pyspark.ml import Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -75,9 +78,9 @@ def least_squares(train: DataFrame, features: str = "features", label: str = "la
     return float(my - mx @ w), w
 
 
-# Training rows per task for iterative learners: below this, per-pass task
-# overhead outweighs the parallel work.
-ROWS_PER_TASK = 12_500
+# Training rows per task for learners that make many passes: below this,
+# starting a task takes longer than its share of a pass.
+ROWS_PER_TASK = 50_000
 
 
 def spread(df: DataFrame, rows: int, keys: list[str]) -> DataFrame:
@@ -90,44 +93,42 @@ def spread(df: DataFrame, rows: int, keys: list[str]) -> DataFrame:
     return df.repartition(max(1, -(-rows // ROWS_PER_TASK)), *keys).sortWithinPartitions(*keys)
 
 
-def node_stats_budget_mb() -> int:
-    """Memory per task for tree split statistics.
+# Memory in MB that one task may hold for split statistics. It decides how many
+# tree nodes are split in one pass over the rows, not which splits are chosen;
+# raise it where executors have room, for fewer passes on large training sets.
+SPLIT_STATISTICS_MB = 64
 
-    MLlib's default of 256 MB, lowered to a quarter of one executor's heap
-    over its task slots when that is smaller (at least 32 MB), so deep trees
-    do not run a small heap out of memory. Larger budgets were not faster:
-    every partition allocates the group's statistics on each pass. In local
-    mode the heap is the running JVM's; on a cluster it is
-    ``spark.executor.memory``.
+# A forest is grown as this many groups of trees, fitted at the same time. In a
+# deep forest the statistics of its nodes outweigh the rows, and every partition
+# builds them for all nodes; groups share that work out where partitions repeat it.
+FOREST_GROUPS = 5
+
+
+def fit_forest_regressor(train: DataFrame, label: str = "label", trees: int = 200, depth: int = 14) -> list[Transformer]:
+    """Stages of a random forest that tries every feature at each split, on bootstrap rows.
+
+    Each group of trees is one stage, and the last stage averages them weighted
+    by their number of trees, so ``prediction`` is the mean over all ``trees``.
     """
-    from pyspark import SparkContext
-
-    sc = SparkContext._active_spark_context
-    if sc.master.startswith("local"):
-        heap_mb = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() / 2**20
-        slots = sc.defaultParallelism
-    else:
-        conf = sc.getConf()
-        heap = conf.get("spark.executor.memory", "1g")
-        units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-        heap_mb = float(heap[:-1]) * units.get(heap[-1].lower(), 1) if heap[-1].isalpha() else float(heap) / 2**20
-        slots = int(conf.get("spark.executor.cores", "1"))
-    return int(min(256, max(32, heap_mb / 4 / max(1, slots))))
-
-
-def forest_regressor(label: str = "label", trees: int = 200, depth: int = 14) -> RandomForestRegressor:
-    """Random forest regression trying every feature at each split, bootstrap rows."""
-    return RandomForestRegressor(
-        labelCol=label,
-        numTrees=trees,
-        maxDepth=depth,
-        featureSubsetStrategy="all",
-        bootstrap=True,
-        subsamplingRate=1.0,
-        seed=SEED,
-        cacheNodeIds=True,
-        maxMemoryInMB=node_stats_budget_mb(),
-    )
+    sizes = [len(range(g, trees, FOREST_GROUPS)) for g in range(min(FOREST_GROUPS, trees))]
+
+    def grow(group: int) -> Transformer:
+        return RandomForestRegressor(
+            labelCol=label,
+            predictionCol=f"_forest{group}",
+            numTrees=sizes[group],
+            maxDepth=depth,
+            featureSubsetStrategy="all",
+            bootstrap=True,
+            subsamplingRate=1.0,
+            seed=SEED + group,
+            maxMemoryInMB=SPLIT_STATISTICS_MB,
+        ).fit(train)
+
+    with ThreadPoolExecutor(len(sizes)) as pool:
+        groups = list(pool.map(grow, range(len(sizes))))
+    total = " + ".join(f"{n}D * _forest{g}" for g, n in enumerate(sizes))
+    return [*groups, SQLTransformer(statement=f"SELECT *, ({total}) / {trees}D AS prediction FROM __THIS__")]
 
 
 def boosted_regressor(label: str = "label", rounds: int = 300, depth: int = 6, rate: float = 0.08) -> GBTRegressor:
@@ -142,7 +143,7 @@ def boosted_regressor(label: str = "label", rounds: int = 300, depth: int = 6, r
         lossType="squared",
         seed=SEED,
         checkpointInterval=10,
-        maxMemoryInMB=node_stats_budget_mb(),
+        maxMemoryInMB=SPLIT_STATISTICS_MB,
     )
 
 
@@ -179,5 +180,5 @@ def forest_classifier(label: str = "label_index", trees: int = 300, depth: int =
         impurity="gini",
         featureSubsetStrategy="sqrt",
         seed=SEED,
-        maxMemoryInMB=node_stats_budget_mb(),
+        maxMemoryInMB=SPLIT_STATISTICS_MB,
     )

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -33,7 +34,7 @@ from tripspark.sources.tables import read_stored, read_table
 
 CANDIDATES = ["LinearRegression", "RandomForest", "GradientBoostedTrees"]
 # Version of the feature and fit definitions; stored fits of other versions are not reused.
-FIT_FORMAT = 1
+FIT_FORMAT = 2
 SPLIT_COLUMNS = ["travelCode", "userCode", "origin", "destination", "flightType", "price", "time", "distance", "agency", "date"]
 EXPERIMENT = "flight-price-regression"
 CANDIDATE_PARAMS = {
@@ -138,8 +139,8 @@ def _fit(data: PriceData, name: str) -> PipelineModel:
         intercept, weights = M.least_squares(data.train_vectors)
         return PipelineModel(stages=[*enc, PP.linear_stage(data.spec, intercept, list(weights))])
     if name == "RandomForest":
-        model = M.forest_regressor(**_tree_params(M.FOREST_REGRESSOR)).fit(data.train_vectors)
-    elif name == "GradientBoostedTrees":
+        return PipelineModel(stages=[*enc, *M.fit_forest_regressor(data.train_vectors, **_tree_params(M.FOREST_REGRESSOR))])
+    if name == "GradientBoostedTrees":
         model = M.fit_boosted(data.train_vectors, **_boost_params(M.BOOSTED_REGRESSOR))
     else:
         raise ValueError(f"unknown candidate {name}")
@@ -197,7 +198,9 @@ def train_price(spark: SparkSession, flights: DataFrame, root: str, candidates:
     """
     data = prepare(flights, fits_root=f"{root.rstrip('/')}/fits")
     try:
-        models = {name: fit_candidate(data, name) for name in candidates}
+        # Boosting waits on many short jobs, which leave cores free for the forest.
+        with ThreadPoolExecutor(len(candidates)) as pool:
+            models = dict(zip(candidates, pool.map(lambda name: fit_candidate(data, name), candidates)))
         metrics = _metrics_rows({n: predict_test(data, m) for n, m in models.items()})
     finally:
         data.release()

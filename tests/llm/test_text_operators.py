@@ -144,3 +144,28 @@ def test_license_notices_match_every_line_that_contains_them(small_docs):
                     want.add((r.doc_id, at, label))
     got = {(r.doc_id, x.line, x.label) for r in licenses.scan(small_docs).collect() for x in r.lines or ()}
     assert got == want and want
+
+
+def test_license_notices_wrapped_over_lines(spark):
+    """Notices as they stand in license files; the texts around them are made up for the test."""
+    mit = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+        'of this software and associated documentation files (the "Software"), to deal\nin it.'
+    )
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy"
+    far = "\n".join(f"{word} {'other ' * 9}" for word in "released under the mit license".split())
+    texts = {
+        1: (f"This software\n{mit}", [(1, "mit", 1.0)]),
+        2: (f"Copyright\n\n{bsd}", [(2, "bsd", 1.0)]),
+        3: (f"/* {mpl} */", [(0, "mpl-2.0", 1.0)]),
+        4: ("\n".join(f"REM {part}" for part in re.findall(r".{1,28}(?: |$)", mit.replace("\n", " "))), [(0, "mit", 1.0)]),
+        5: (f"{mit}\n\n{bsd}\n\n{mit}", [(0, "mit", 1.0), (4, "bsd", 1.0), (7, "mit", 1.0)]),
+        6: ("Released under the MIT License\nand the software", [(0, "mit", 1.0)]),
+        7: (far, []),
+    }
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in texts.items()], "doc_id long, text string")
+    got = {r.doc_id: r for r in licenses.scan(docs).collect()}
+    assert {i: [tuple(x) for x in r.lines or ()] for i, r in got.items()} == {i: want for i, (_, want) in texts.items()}
+    assert {i: r.labels for i, r in got.items()} == {1: "mit", 2: "bsd", 3: "mpl-2.0", 4: "mit", 5: "bsd,mit", 6: "mit", 7: ""}
+    assert [got[i].score for i in texts] == [1, 1, 1, 1, 1, 1, 0]

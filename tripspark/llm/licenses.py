@@ -4,8 +4,8 @@ Template words are ordered from rare to frequent over the whole corpus. A text
 that holds at least the required share of a template's words must hold one of
 its first few words in that order (prefix filter), enough template words in all
 (length filter) and enough of them after the first match (positional filter).
-Only documents that pass are read again, to locate the notice in a line, or the
-words of a phrase next to each other.
+Only documents that pass are read again, to locate the notice in a line or in a
+run of words over several lines, or the words of a phrase next to each other.
 """
 
 from __future__ import annotations
@@ -36,32 +36,68 @@ NOTICES = (
     ("subject to the terms of the mozilla public license v 2 0", "mpl-2.0"),
 )
 
-#: Share of a notice's distinct words that a line must hold.
+#: Share of a notice's distinct words that a line, or a run of words over lines, must hold.
 CONTAINMENT = 0.9
 
+#: A notice wrapped over lines may have as many other words in it (comment marks, tags) as it has words itself.
+SPREAD = 2
+
 
 def license_words(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), BETWEEN), lambda w: w != "")
 
 
 def templates(counts: dict[str, int], containment: float) -> list[tuple]:
-    """(id, label, phrase words or None, words from rare to frequent, words needed, prefix) per template."""
+    """(id, label, phrase words or None, words from rare to frequent, words needed, most words of a run, first word, prefix) per template."""
     out = []
     for text, label in (*PHRASES, *NOTICES):
         phrase = (text, label) in PHRASES
         ordered = sorted(set(text.split()), key=lambda w: (counts.get(w, 0), w))
         need = len(ordered) if phrase else math.ceil(containment * len(ordered) - 1e-9)
-        out.append((len(out), label, text.split() if phrase else None, ordered, need, ordered[: len(ordered) - need + 1]))
+        said = text.split()
+        out.append((len(out), label, said if phrase else None, ordered, need, SPREAD * len(said), said[0], ordered[: len(ordered) - need + 1]))
     return out
 
 
+def wrapped_notices(found: DataFrame) -> DataFrame:
+    """``found`` with ``wrapped``: notices that no single line holds, but a run of words over several lines.
+
+    A run has at most ``SPREAD`` times the words of the template. Of runs that
+    overlap, one that starts with the template's first word counts, then the
+    fullest, then the shortest. Null for phrases.
+    """
+    # Words of lines that hold the notice themselves keep their places, but match nothing.
+    line_words = (
+        "transform(lines, (l, i) -> if(size(array_intersect(ordered, l)) >= need,"
+        " transform(filter(l, w -> w != ''), w -> struct('' as word, i as line)),"
+        " transform(filter(l, w -> w != ''), w -> struct(w as word, i as line))))"
+    )
+    steps = {
+        "marks": f"case when phrase is null then filter(transform(flatten({line_words}),"
+        " (x, p) -> struct(x.word as word, x.line as line, p as place)), x -> array_contains(ordered, x.word)) end",
+        "starts": "filter(if(size(marks) >= need, sequence(0, size(marks) - need), array()), a ->"
+        " size(array_distinct(filter(slice(marks, a + 1, span), y -> y.place < marks[a].place + span).word)) >= need)",
+        "runs": "transform(starts, a -> filter(slice(marks, a + 1, span), y -> y.place < marks[a].place + span))",
+        "firsts": "transform(runs, r -> filter(r, (y, j) -> array_position(r.word, y.word) = j + 1))",
+        "spans": "transform(firsts, f -> struct(f[0].word = opening as opens, size(f) as held,"
+        " f[0].place - f[size(f) - 1].place as tight, f[0].place as start, f[size(f) - 1].place as until, f[0].line as line))",
+        "wrapped": "aggregate(spans, cast(array() as array<struct<opens: boolean, held: int, tight: int, start: int, until: int, line: int>>),"
+        " (kept, s) -> case when size(kept) = 0 then array(s) when kept[size(kept) - 1].until < s.start then concat(kept, array(s))"
+        " when struct(s.opens, s.held, s.tight) > struct(kept[size(kept) - 1].opens, kept[size(kept) - 1].held, kept[size(kept) - 1].tight)"
+        " then concat(slice(kept, 1, size(kept) - 1), array(s)) else kept end)",
+    }
+    for name, step in steps.items():
+        found = found.withColumn(name, F.expr(step))
+    return found.drop(*[name for name in steps if name != "wrapped"])
+
+
 def scan(docs: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """License findings of every row of ``docs``.
 
     Returns doc_id, n_words, n_base, first_word, last_word, base_labels, labels,
-    score and ``lines`` (line number, label and containment of each notice). A
-    null text has no words. Findings depend on id and text only, so repeated
-    rows get equal results. ``score`` is the best containment found, else 0.
+    score and ``lines`` (number of the first line, label and containment of each
+    notice, which may go on over further lines). A null text has no words.
+    Findings depend on id and text only, so repeated rows get equal results. ``score`` is the best containment found, else 0.
     """
     spark = docs.sparkSession
     source = docs.select(F.col("doc_id"), F.col("text"), text_key().alias("key"))
@@ -75,8 +111,8 @@ def scan(docs: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     counts = dict(rows.select(F.explode("known").alias("word")).groupBy("word").count().collect())
     built = templates(counts, containment)
     index = spark.createDataFrame(
-        [(word, at, *t[:5]) for t in built for at, word in enumerate(t[5])],
-        "word string, at int, template int, label string, phrase array<string>, ordered array<string>, need int",
+        [(word, at, *t[:7]) for t in built for at, word in enumerate(t[7])],
+        "word string, at int, template int, label string, phrase array<string>, ordered array<string>, need int, span int, opening string",
     )
     matched = (
         rows.select("key", "known", F.explode("known").alias("word"))
@@ -84,10 +120,10 @@ def scan(docs: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
         .where(F.size("known") >= F.col("need"))
         .where(F.size("ordered") - F.col("at") >= F.col("need"))
         .where(F.size(F.array_intersect("known", "ordered")) >= F.col("need"))
-        .select("key", "template", "label", "phrase", "ordered", "need")
+        .select("key", "template", "label", "phrase", "ordered", "need", "span", "opening")
         .distinct()
     )
-    prefixes = F.array(*[F.lit(w) for w in sorted({w for t in built for w in t[5]})])
+    prefixes = F.array(*[F.lit(w) for w in sorted({w for t in built for w in t[7]})])
     lines = F.transform(F.split(F.lower(F.col("text")), "\n", -1), lambda line: F.split(line, BETWEEN))
     texts = (
         source.withColumn("words", license_words(F.col("text")))
@@ -103,20 +139,25 @@ def scan(docs: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
         " x -> x.held >= need), array())"
     )
     located = (
-        matched.join(texts, "key")
-        .select("key", "label", "phrase", "ordered", places.alias("places"), notices.alias("notices"))
-        .where("size(places) > 0 or size(notices) > 0")
-        .withColumn("held", F.when(F.col("phrase").isNotNull(), F.lit(1.0)).otherwise(F.array_max("notices")["held"] / F.size("ordered")))
-        .withColumn("lines", F.expr("transform(notices, x -> struct(x.line as line, label as label, x.held / size(ordered) as containment))"))
+        wrapped_notices(matched.join(texts, "key"))
+        .select("key", "label", "phrase", "ordered", places.alias("places"), notices.alias("notices"), "wrapped")
+        .withColumn("held", F.expr("concat(notices, transform(coalesce(wrapped, array()), x -> struct(x.line as line, x.held as held)))"))
+        .withColumn("lines", F.expr("transform(held, x -> struct(x.line as line, label as label, x.held / size(ordered) as containment))"))
+        .select("key", "label", "phrase", "places", "lines")
     )
-    found = located.groupBy("key").agg(
-        F.sum(F.size("places")).cast("long").alias("n_base"),
-        F.min(F.array_min("places")).cast("long").alias("first_word"),
-        F.max(F.array_max("places")).cast("long").alias("last_word"),
-        F.array_join(F.array_sort(F.collect_set(F.when(F.col("phrase").isNotNull(), F.col("label")))), ",").alias("base_labels"),
-        F.array_join(F.array_sort(F.collect_set("label")), ",").alias("labels"),
-        F.max("held").alias("score"),
-        F.array_sort(F.flatten(F.collect_list("lines"))).alias("lines"),
+    phrase = F.col("phrase").isNotNull() & (F.size("places") > 0)
+    found = (
+        located.groupBy("key")
+        .agg(
+            F.sum(F.size("places")).cast("long").alias("n_base"),
+            F.min(F.array_min("places")).cast("long").alias("first_word"),
+            F.max(F.array_max("places")).cast("long").alias("last_word"),
+            F.array_join(F.array_sort(F.collect_set(F.when(phrase, F.col("label")))), ",").alias("base_labels"),
+            F.array_join(F.array_sort(F.collect_set(F.when(phrase | (F.size("lines") > 0), F.col("label")))), ",").alias("labels"),
+            F.max(F.when(phrase, F.lit(1.0)).otherwise(F.array_max(F.col("lines.containment")))).alias("score"),
+            F.array_sort(F.flatten(F.collect_list("lines"))).alias("lines"),
+        )
+        .where("labels != ''")
     )
     return rows.join(found, "key", "left").select(
         "doc_id",

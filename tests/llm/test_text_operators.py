@@ -169,3 +169,13 @@ def test_license_notices_wrapped_over_lines(spark):
     assert {i: [tuple(x) for x in r.lines or ()] for i, r in got.items()} == {i: want for i, (_, want) in texts.items()}
     assert {i: r.labels for i, r in got.items()} == {1: "mit", 2: "bsd", 3: "mpl-2.0", 4: "mit", 5: "bsd,mit", 6: "mit", 7: ""}
     assert [got[i].score for i in texts] == [1, 1, 1, 1, 1, 1, 0]
+
+
+def test_license_candidates_have_enough_words_after_the_first_match(spark):
+    counts = {w: 9 for text, _ in (*licenses.PHRASES, *licenses.NOTICES) for w in text.split()}
+    counts |= {"mit": 5, "any": 1, "charge": 1, "copy": 1, "forms": 1}
+    whole = "released under the mit license".split()
+    rows = [("whole", whole), ("late", ["any", "charge", "copy", "forms", "mit"])]
+    built = licenses.templates(counts, licenses.CONTAINMENT)
+    found = licenses.candidates(spark.createDataFrame(rows, "key string, known array<string>"), built, counts)
+    assert [r.key for r in found.where("array_contains(ordered, 'mit')").collect()] == ["whole"]

@@ -59,6 +59,25 @@ def templates(counts: dict[str, int], containment: float) -> list[tuple]:
     return out
 
 
+def candidates(rows: DataFrame, built: list[tuple], counts: dict[str, int]) -> DataFrame:
+    """Pairs of a text and a template that pass the prefix, length and positional filters.
+
+    With the words of both from rare to frequent, the first common word of a
+    pair is followed by all others, so both sides must have enough words from there on.
+    """
+    index = rows.sparkSession.createDataFrame(
+        [(word, at, *t[:7]) for t in built for at, word in enumerate(t[7])],
+        "word string, at int, template int, label string, phrase array<string>, ordered array<string>, need int, span int, opening string",
+    )
+    order = F.array(*[F.lit(w) for w in sorted({w for t in built for w in t[3]}, key=lambda w: (counts.get(w, 0), w))])
+    return (
+        rows.select("key", F.array_intersect(order, "known").alias("known"))
+        .select("key", "known", F.posexplode("known").alias("place", "word"))
+        .join(F.broadcast(index), "word")
+        .where(F.least(F.size("ordered") - F.col("at"), F.size("known") - F.col("place")) >= F.col("need"))
+    )
+
+
 def wrapped_notices(found: DataFrame) -> DataFrame:
     """``found`` with ``wrapped``: notices that no single line holds, but a run of words over several lines.
 
@@ -110,15 +129,8 @@ def scan(docs: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     )
     counts = dict(rows.select(F.explode("known").alias("word")).groupBy("word").count().collect())
     built = templates(counts, containment)
-    index = spark.createDataFrame(
-        [(word, at, *t[:7]) for t in built for at, word in enumerate(t[7])],
-        "word string, at int, template int, label string, phrase array<string>, ordered array<string>, need int, span int, opening string",
-    )
     matched = (
-        rows.select("key", "known", F.explode("known").alias("word"))
-        .join(F.broadcast(index), "word")
-        .where(F.size("known") >= F.col("need"))
-        .where(F.size("ordered") - F.col("at") >= F.col("need"))
+        candidates(rows, built, counts)
         .where(F.size(F.array_intersect("known", "ordered")) >= F.col("need"))
         .select("key", "template", "label", "phrase", "ordered", "need", "span", "opening")
         .distinct()

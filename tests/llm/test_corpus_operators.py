@@ -86,6 +86,16 @@ def test_links_of_a_large_group(spark):
     assert {(r.class_id, r.n_links) for r in got} == {(0, 999)}
 
 
+def test_one_row_per_class_without_or_with_repeated_ids(spark):
+    """Texts made up for the test: unrelated ones share an id or have none, and two near copies differ in their ids."""
+    texts = {name: " ".join(f"{name}{i}" for i in range(60)) for name in "abcdef"}
+    rows = [(None, texts["a"]), (None, texts["b"]), (None, texts["b"]), (None, texts["c"]), (7, texts["d"]), (7, texts["e"])]
+    rows += [(None, texts["f"]), (9, f"{texts['f']} more"), (8, f"{texts['f']} other")]
+    kept = near.one_per_class(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(None, texts["a"]), (None, texts["b"]), (None, texts["c"]), (7, texts["d"]), (7, texts["e"]), (8, f"{texts['f']} other")]
+    assert Counter(map(tuple, kept)) == Counter(want)
+
+
 def test_mix_reaches_targets(odd_docs, small_docs, no_docs):
     assert list(mixing.targets(np.array([100, 100, 1000]), np.array([5.0, 2.0, 1.0]))) == [300, 300, 600]
     assert mixing.mixed_rows(no_docs).count() == 0

@@ -129,11 +129,12 @@ def components(edges: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, width: int = WIDTH, threshold: float = THRESHOLD) -> DataFrame:
     """Near-duplicate class and links of every row of ``docs``.
 
-    Returns doc_id, text_key, class_id (smallest ``doc_id`` that chains of links
-    lead to), copy_id (smallest with the same n-grams) and n_links (other rows at
-    least ``threshold`` similar). Texts without a word count as copies of each
-    other. Repeated rows
-    are copies; a class without any id has a null ``class_id``.
+    Returns doc_id, text_key, root (the same for all rows that chains of links
+    join, and for no others), class_id (smallest ``doc_id`` among them), copy_id
+    (smallest with the same n-grams) and n_links (other rows at least
+    ``threshold`` similar). Texts without a word count as copies of each other.
+    Repeated rows are copies. Ids may be missing or repeated, so ``class_id`` can
+    be null, or the same for several classes; ``root`` tells them apart.
     """
     prefix = prefix_length(threshold)
     multipliers = np.random.default_rng(5).integers(0, 1 << 63, (TREES, prefix), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -166,9 +167,9 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, threshold: float = THRE
     )
     heads = classes.groupBy("root").agg(F.min("copy_id").alias("class_id"))
     named = classes.join(heads, "root").select(
-        "node", "copy_id", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+        "node", "root", "copy_id", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
-    return rows.select("doc_id", "text_key", "node").join(named, "node").select("doc_id", "text_key", "class_id", "copy_id", "n_links")
+    return rows.select("doc_id", "text_key", "node").join(named, "node").select("doc_id", "text_key", "root", "class_id", "copy_id", "n_links")
 
 
 def _links(source: DataFrame, nodes: DataFrame, width: int, threshold: float) -> DataFrame:
@@ -240,9 +241,9 @@ def _cells(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[dict[s
 
 
 def one_per_class(docs: DataFrame, width: int = WIDTH, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` with one row of each near-duplicate class: the one with the smallest id."""
+    """``docs`` with one row of each near-duplicate class: the one with the smallest id, or any if none has one."""
     found = near_duplicates(docs, width, threshold)
-    first = found.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id") != F.col("class_id"), "text_key")).alias("s"))
+    first = found.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("s"))
     keep = stored(first.select(F.hex("s.text_key").alias("_near_key")), "near-kept")
     keyed = docs.withColumn("_near_key", F.upper(text_key()))
     return keyed.join(keep, "_near_key", "left_semi").dropDuplicates(["_near_key"]).select(*docs.columns)

@@ -111,6 +111,13 @@ def test_mix_reaches_targets(odd_docs, small_docs, no_docs):
     assert all(abs(taken[s] - t) <= 0.05 * t for s, t in goal.items())
 
 
+def test_mix_reaches_targets_without_ids(spark):
+    """Texts made up for the test, 3000 words a source; those of the last source have no id."""
+    rows = [(None if source == "c" else i, f"{source}{i} " * 10, source) for source in "abc" for i in range(300)]
+    taken = Counter(r.source for r in mixing.mixed_rows(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect())
+    assert all(abs(taken[s] - share * 900 / 8) <= 0.02 * share * 900 / 8 for s, share in zip("abc", mixing.WEIGHTS))
+
+
 def test_splitting_tree_keeps_quotas():
     quotas = np.array([70, 0, 13, 5])
     parts = mixing.split_quotas(quotas, 6, np.random.default_rng(1))

@@ -101,13 +101,14 @@ def mix(docs: DataFrame, size: Callable, shards: int = 64, seed: int = 17, sourc
     (source, block, shard) with ``times``, the draws of that block in that
     shard, and the source's ``source_size`` and ``target``; blocks never drawn
     have one row with 0 times. A null source is a source of its own, sorted
-    last; null texts have size 0. Repeated rows fall into one block.
+    last; null texts have size 0. Blocks are chosen by id and text, so rows without
+    an id are spread as well; repeated rows fall into one block.
     """
     spark = docs.sparkSession
     sized = docs.withColumn("_mix_size", size(F.col("text")).cast("long"))
     n_sources = sized.select(F.count_distinct(F.coalesce(F.concat(F.lit("s"), source), F.lit("")))).first()[0]
     per_source = max(1, min(SOURCE_BLOCKS, ALL_BLOCKS // max(n_sources, 1)))
-    keyed = sized.withColumn("_mix_block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(per_source)).cast("int"))
+    keyed = sized.withColumn("_mix_block", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(per_source)).cast("int"))
     blocks = keyed.groupBy(F.col(source).alias("source"), F.col("_mix_block").alias("block")).agg(F.sum("_mix_size").alias("words"))
     plan = _plan(blocks.toPandas(), shards, seed)
     schema = "source string, block int, shard int, times int, source_size long, target double"
@@ -138,7 +139,7 @@ def _plan(blocks: pd.DataFrame, shards: int, seed: int) -> list[tuple]:
 def mixed_rows(docs: DataFrame, shards: int = 64, seed: int = 17, source: str = "source") -> DataFrame:
     """The mix itself: rows of ``docs``, repeated as drawn, in shuffled shards.
 
-    Rows are shuffled within their shard only, by a hash of id and draw.
+    Rows are shuffled within their shard only, by a hash of id, text and draw.
     """
     plan, keyed = mix(docs, document_size, shards, seed, source)
     drawn = plan.where("times > 0").select(
@@ -147,7 +148,7 @@ def mixed_rows(docs: DataFrame, shards: int = 64, seed: int = 17, source: str =
     return (
         keyed.join(F.broadcast(drawn), keyed[source].eqNullSafe(drawn["_mix_source"]) & (keyed["_mix_block"] == drawn["_mix_drawn"]))
         .repartition(shards, "_mix_shard")
-        .sortWithinPartitions("_mix_shard", F.xxhash64("doc_id", "_mix_draw", F.lit(seed)))
+        .sortWithinPartitions("_mix_shard", F.xxhash64("doc_id", "text", "_mix_draw", F.lit(seed)))
         .select(*docs.columns)
     )
 

@@ -137,6 +137,24 @@ def test_forward_recursion_equals_sum_over_paths():
     assert hmm.expected_counts(model, [sequence, sequence[:1]])[: hmm.SYMBOLS].sum() == pytest.approx(4)
 
 
+def test_training_settles_on_all_documents(small_docs, monkeypatch):
+    monkeypatch.setattr(hmm, "START_DOCS", 2)
+    head = [(bytes(r[0]), r[1]) for r in hmm.word_counts(small_docs).orderBy(F.desc("n"), "word").collect()]
+    rows = hmm.coded(small_docs, head, ["doc_id"]).withColumn("row", F.monotonically_increasing_id())
+    model = hmm.train(rows)
+    sequences = [np.frombuffer(r.symbols, np.int16) for r in rows.select("symbols").collect()]
+    counts = hmm.expected_counts(model, sequences)
+    now, later = (sum(hmm.forward(m, [s])[0][0] for s in sequences) for m in (model, hmm.Model.fit(counts)))
+    assert later - now <= 0.001 * abs(now)
+
+
+def test_training_starts_from_different_texts(spark):
+    """Made-up symbols: one text has more copies than the sample has places."""
+    texts = [(i, i, np.array([max(0, i - 700)], np.int16).tobytes()) for i in range(710)]
+    sample = hmm.starting_sample(spark.createDataFrame(texts, "doc_id long, row long, symbols binary"))
+    assert sorted(int(s[0]) for s in sample) == list(range(10))
+
+
 @TABLES
 def test_language_model_scores(table, request):
     docs = request.getfixturevalue(table)

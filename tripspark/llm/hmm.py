@@ -28,8 +28,11 @@ SYMBOLS = OWN_SYMBOLS + CLASSES
 #: Frequent words whose counts every task holds; counts of all others are joined.
 HEAD = 65_536
 
-#: Documents that set the starting point, rounds over them, and rounds over all training documents.
-START_DOCS, START_ROUNDS, ROUNDS = 600, 20, 2
+#: Documents that set the starting point, and rounds over them.
+START_DOCS, START_ROUNDS = 600, 20
+
+#: Rounds over all training documents end when one raises the log-likelihood by less than this share.
+SETTLED = 1e-3
 
 #: Stands for the end of a text; no word is empty.
 END = b""
@@ -105,11 +108,12 @@ def forward(model: Model, group: list[np.ndarray]) -> tuple[np.ndarray, list[np.
 
 
 def expected_counts(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
-    """Baum-Welch counts of the sequences, in the row order that ``Model.fit`` takes."""
-    counts = np.zeros((SYMBOLS + STATES + 1, STATES))
+    """Baum-Welch counts of the sequences, in the row order that ``Model.fit`` takes; the last row starts with their log-likelihood."""
+    counts = np.zeros((SYMBOLS + STATES + 2, STATES))
     for members in groups(sequences):
         group = [sequences[i] for i in members]
-        _, alphas, scales, emitted, padded = forward(model, group)
+        likelihood, alphas, scales, emitted, padded = forward(model, group)
+        counts[-1, 0] += likelihood.sum()
         moved = np.zeros((STATES, STATES))
         beta = np.ones_like(alphas[-1])
         shares = [alphas[-1]]
@@ -203,13 +207,20 @@ _TYPES = {
 }
 
 
-def train(symbols: DataFrame, rounds: int = ROUNDS) -> Model:
-    """Baum-Welch over all rows of ``symbols``, started on a bounded sample of them.
+def starting_sample(symbols: DataFrame) -> list[np.ndarray]:
+    """At most ``START_DOCS`` different texts, by a hash of their ids; copies count once."""
+    texts = symbols.groupBy(F.xxhash64("symbols").alias("text")).agg(F.min("doc_id").alias("id"), F.min("row").alias("row"))
+    chosen = texts.select("row", F.xxhash64("id", "text").alias("place")).orderBy("place").limit(START_DOCS)
+    found = symbols.join(F.broadcast(chosen), "row").select("place", "symbols").collect()
+    return [np.frombuffer(r.symbols, np.int16) for r in sorted(found)]
+
+
+def train(symbols: DataFrame, settled: float = SETTLED) -> Model:
+    """Baum-Welch over all rows of ``symbols`` (doc_id, row, symbols) until their likelihood settles.
 
-    The starting point comes from at most ``START_DOCS`` documents; the rounds
-    that give the model its probabilities count every document.
+    Only the starting point comes from a bounded sample; every later round counts every document.
     """
-    sample = [np.frombuffer(r[0], np.int16) for r in symbols.select("symbols").orderBy(F.xxhash64("symbols")).limit(START_DOCS).collect()]
+    sample = starting_sample(symbols)
     rng = np.random.default_rng(3)
     counts = np.ones((SYMBOLS + STATES + 1, STATES))
     counts[SYMBOLS : SYMBOLS + STATES] = 1 + 200 * np.eye(STATES)
@@ -221,7 +232,8 @@ def train(symbols: DataFrame, rounds: int = ROUNDS) -> Model:
     for _ in range(START_ROUNDS if sample else 0):
         model = Model.fit(expected_counts(model, sample))
     columns = [f"s{i}" for i in range(STATES)]
-    for _ in range(rounds):
+    before = -math.inf
+    while True:
 
         def count(batch: pa.RecordBatch, model: Model = model) -> dict:
             found = expected_counts(model, [np.frombuffer(x, np.int16) for x in batch.column("symbols").to_pylist()])
@@ -234,11 +246,14 @@ def train(symbols: DataFrame, rounds: int = ROUNDS) -> Model:
             .agg(*[F.sum(c) for c in columns])
             .collect()
         )
-        counts = np.zeros((SYMBOLS + STATES + 1, STATES))
+        counts = np.zeros((SYMBOLS + STATES + 2, STATES))
         for part, *values in summed:
             counts[part] = values
         model = Model.fit(counts)
-    return model
+        likelihood = counts[-1, 0]
+        if likelihood - before <= settled * abs(likelihood):
+            return model
+        before = likelihood
 
 
 def score(docs: DataFrame, training) -> DataFrame:

@@ -1,12 +1,11 @@
-"""Near duplicates: a Jaccard join on word n-grams through a MinHash LSH forest.
-
-Each tree of the forest orders the texts by a signature of min-hashes; texts
-with a common signature prefix share a trie node. Matching starts from the full
-depth and shortens the prefix until a pair at the similarity threshold is found
-with the target recall. The texts of each trie node are then compared on their
-whole n-gram sets, in blocks of bounded size, so that a node with any number of
-texts spreads over many tasks. Only link counts and one edge per text leave a
-block, never all pairs.
+"""Near duplicates: a Jaccard join on word n-grams through bands of min-hashes.
+
+Each band (``tree``) has its own few min-hashes, as many as still let a pair at
+the similarity threshold meet in some band with the target recall. That number
+follows from the constants, not from the data. The texts that agree on a whole
+band are then compared on their whole n-gram sets, in blocks of bounded size, so
+that a band value with any number of texts spreads over many tasks. Only link
+counts and one edge per text leave a block, never all pairs.
 """
 
 from __future__ import annotations
@@ -24,12 +23,12 @@ from tripspark.llm.common import WordHashes, likely_among, map_arrow, read_docum
 WIDTH, THRESHOLD = 5, 0.8
 TREES, DEPTH, RECALL = 16, 8, 0.999
 
-#: Texts of a trie node that are compared at once; larger nodes are cut into blocks of about this size.
+#: Texts with a common band value that are compared at once; larger groups are cut into blocks of about this size.
 BLOCK = 512
 
 
 def prefix_length(threshold: float, trees: int = TREES, depth: int = DEPTH, recall: float = RECALL) -> int:
-    """Longest prefix at which a pair as similar as ``threshold`` meets in some tree with the target recall."""
+    """Most min-hashes a band may have for a pair as similar as ``threshold`` to meet in some band with the target recall."""
     while depth > 1 and 1 - (1 - threshold**depth) ** trees < recall:
         depth -= 1
     return depth
@@ -49,7 +48,7 @@ def shingles(text: str | None, width: int, hashes: WordHashes) -> np.ndarray:
 
 
 def trie_keys(grams: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
-    """The signature prefix of a text in each tree, as one number per tree."""
+    """The min-hashes of a text in each band, as one number per band."""
     factors = multipliers.reshape(-1, 1)
     least = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(grams), 512):
@@ -175,7 +174,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, threshold: float = THRE
 def _links(source: DataFrame, nodes: DataFrame, width: int, threshold: float) -> DataFrame:
     """(node, other, links): per cell and text, the rows it links to there and one text to join it with."""
     entries = nodes.select("node", F.posexplode("trees").alias("tree", "key"))
-    # A trie node with the same texts as one of an earlier tree has no new pairs.
+    # A band value with the same texts as one of an earlier band has no new pairs.
     tries = (
         entries.groupBy("tree", "key")
         .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,6 +101,61 @@ def slices(batch: pa.RecordBatch, most_bytes: int = 4_000_000) -> Iterator[pa.Re
             yield batch.slice(at, step)
 
 
+def integer_lists(column: pa.ListArray) -> Iterator[list[int] | None]:
+    """The lists of an Arrow column as Python integers, converted in one go; None for a null list."""
+    flat = column.flatten().to_numpy(zero_copy_only=False).tolist()
+    at = 0
+    for size in pc.list_value_length(column).to_pylist():
+        if size is None:
+            yield None
+        else:
+            yield flat[at : at + size]
+            at += size
+
+
+def list_column(parts: list[np.ndarray]) -> pa.ListArray:
+    """One list of 32-bit integers per array."""
+    ends = np.cumsum([0, *map(len, parts)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *parts])))
+
+
+def least_count(counts: DataFrame, n: str, most: int) -> int:
+    """The least power of two that at most ``most`` rows of ``counts`` reach in column ``n``.
+
+    It comes from at most 64 numbers of rows by size, so callers may collect or
+    broadcast the rows that reach it, however many rows there are in all.
+    """
+    sizes = counts.groupBy(F.length(F.bin(n)).alias("bits")).agg(F.count(F.lit(1)).alias("rows")).collect()
+    reached, least = 0, 64
+    for bits, rows in sorted(((r["bits"], r["rows"]) for r in sizes), reverse=True):
+        reached += rows
+        if reached > most:
+            break
+        least = bits
+    else:
+        least = 1
+    return min(1 << (least - 1), (1 << 63) - 1)
+
+
+#: Tasks that share the rows of one frequent key in ``join_spread``.
+SPREAD = 64
+
+
+def join_spread(rows: DataFrame, table: DataFrame, key: str, n: str) -> DataFrame:
+    """``rows`` with the columns of their one row in ``table``, whose ``n`` says how many rows have its key.
+
+    A key that more than a thousandth of all rows have is dealt over ``SPREAD``
+    tasks. There are fewer than a thousand of these, so they can be broadcast.
+    """
+    total = table.agg(F.sum(n)).first()[0] or 0
+    frequent = F.broadcast(table.where(F.col(n) * 1000 > total).select(key, F.lit(True).alias("_frequent")))
+    place = F.when(F.col("_frequent"), F.pmod(F.monotonically_increasing_id(), F.lit(SPREAD))).otherwise(F.lit(0))
+    places = F.when(F.col("_frequent"), F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    left = rows.join(frequent, key, "left").withColumn("_place", place.cast("int")).drop("_frequent")
+    right = table.join(frequent, key, "left").withColumn("_place", F.explode(places)).drop("_frequent")
+    return left.join(right, [key, "_place"]).drop("_place")
+
+
 class WordHashes(dict):
     """64-bit hashes of words, remembered up to a fixed number of words."""
 

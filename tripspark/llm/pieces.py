@@ -22,7 +22,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
-from tripspark.llm.common import map_arrow, read_documents
+from tripspark.llm.common import integer_lists, map_arrow, read_documents
 
 VOCABULARY = "piece_bpe_32k.model"
 
@@ -98,8 +98,8 @@ class Pieces(dict):
         """Piece ids of ``text`` after the leading space that marks a word start."""
         return np.frombuffer(b"".join(map(self.__getitem__, self.UNITS.findall(" " + text))) if text else b"", np.int32)
 
-    def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.text.__getitem__, ids.tolist())).decode()[1:]
+    def decode(self, ids: list[int]) -> str:
+        return b"".join(map(self.text.__getitem__, ids)).decode()[1:]
 
 
 @lru_cache(maxsize=2)
@@ -113,7 +113,7 @@ def vocabulary_path(path: str | None, name: str) -> str:
 
 
 def encode(docs: DataFrame, vocabulary: str | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, ids, n_pieces) per row; a null or empty text has no pieces.
+    """(doc_id, ids, n_pieces) per row; a null or empty text has no pieces, and repeated rows each have theirs.
 
     ``vocabulary`` is a SentencePiece model file that every executor can open.
     """
@@ -139,7 +139,7 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
     def rows(batch: pa.RecordBatch) -> dict:
         model = pieces(vocabulary_path(vocabulary, VOCABULARY))
-        texts = [None if x is None else model.decode(np.array(x, np.int32)) for x in batch.column("ids").to_pylist()]
+        texts = [None if ids is None else model.decode(ids) for ids in integer_lists(batch.column("ids"))]
         return {**{c: batch.column(c) for c in names}, "text": pa.array(texts, pa.string())}
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.select(*names).schema)

@@ -10,6 +10,7 @@ last character, so section counts always add up to the document's count.
 from __future__ import annotations
 
 import base64
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -26,15 +27,42 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: White space as the pattern sees it, in runs so long that looking ahead from them would exhaust the stack.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
+class ByteEncoder:
+    """Byte-pair encoding by token ranks, for texts of any kind and length."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            self.tokens[rank] = token
+        #: Length of each token in bytes.
+        self.sizes = np.array(list(map(len, self.tokens)), np.int64)
+        self.split = tiktoken.Encoding("split", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.blank = tiktoken.Encoding("blank", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        """Token ids of ``text``; strings that look like special tokens are plain text.
+
+        White space before a word forms one unit without its last character, so a
+        long run can be cut out and encoded by itself with the same tokens.
+        """
+        ids, start = [], 0
+        for run in LONG_BLANK.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self.split.encode_ordinary(text[start : run.start()])
+            ids += self.blank.encode_ordinary(text[run.start() : end])
+            start = end
+        return ids + self.split.encode_ordinary(text[start:]) if start else self.split.encode_ordinary(text)
+
+
 @lru_cache(maxsize=2)
-def encoder(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The encoding of a rank file, and each token's length in bytes."""
+def encoder(path: str) -> ByteEncoder:
+    """The encoder of a rank file."""
     with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    sizes = np.zeros(max(ranks.values()) + 1, np.int64)
-    for token, rank in ranks.items():
-        sizes[rank] = len(token)
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), sizes
+        return ByteEncoder({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
 
 def owner_characters(text: str, sizes: np.ndarray, rule: str) -> np.ndarray:
@@ -71,19 +99,20 @@ def section_token_counts(
     ``starts`` names an array column with the ascending start characters of the
     sections, the first being 0; without it, or where it is null or empty, the
     sections are the lines. A null text counts as empty: one empty section.
+    Repeated rows each have their counts.
     """
     if rule not in ("first", "middle", "last"):
         raise ValueError(f"unknown rule {rule}")
 
     def rows(batch: pa.RecordBatch) -> dict:
-        encoding, lengths = encoder(vocabulary_path(vocabulary, VOCABULARY))
+        model = encoder(vocabulary_path(vocabulary, VOCABULARY))
         given = batch.column("starts").to_pylist() if starts else [None] * batch.num_rows
         totals, begins, ends, counts = [], [], [], []
         for value, at in zip(batch.column("text").to_pylist(), given, strict=True):
             value = value or ""
             at = np.array(at) if at else line_starts(value)
-            ids = np.array(encoding.encode_ordinary(value), np.int64)
-            owners = owner_characters(value, lengths[ids], rule) if len(ids) else ids
+            ids = np.array(model.encode(value), np.int64)
+            owners = owner_characters(value, model.sizes[ids], rule) if len(ids) else ids
             totals.append(len(ids))
             begins.append(at)
             ends.append(np.append(at[1:], len(value)))

@@ -69,29 +69,3 @@ def test_bundle_round_trip_and_publication(spark, scratch):
     a = [r["prediction"] for r in model.transform(df).collect()]
     b = [r["prediction"] for r in loaded.transform(df).collect()]
     assert a == b and meta["model_name"] == "LinearRegression"
-
-
-def test_forest_averages_all_its_trees(spark):
-    df, *_ = _design(spark, 300)
-    spec = PP.fit_spec(df, ["c"], ["x"])
-    vec = M.spread(PP.encoder(spec).transform(df), 300, ["label"])
-    stages = M.fit_forest_regressor(vec, trees=12, depth=5)
-    groups = stages[:-1]
-    assert sum(g.getNumTrees for g in groups) == 12
-    rows = PipelineModel(stages=stages).transform(vec).select("features", "label", "prediction").collect()
-    for r in rows[:20]:
-        trees = [t.predict(r["features"]) for g in groups for t in g.trees]
-        assert abs(r["prediction"] - sum(trees) / 12) < 1e-9
-    labels = [r["label"] for r in rows]
-    assert all(min(labels) <= r["prediction"] <= max(labels) for r in rows)
-
-
-def test_boosted_trees_fit_the_curve_and_repeat(spark):
-    df, *_ = _design(spark, 400)
-    spec = PP.fit_spec(df, ["c"], ["x"])
-    vec = M.spread(PP.encoder(spec).transform(df), 400, ["label"]).cache()
-    first, second = (M.fit_boosted(vec, rounds=25, depth=3, rate=0.3).transform(vec) for _ in range(2))
-    pairs = [(r["label"], r["prediction"]) for r in first.collect()]
-    label, predicted = np.array(pairs).T
-    assert 1 - ((label - predicted) ** 2).sum() / ((label - label.mean()) ** 2).sum() > 0.98
-    assert pairs == [(r["label"], r["prediction"]) for r in second.collect()]

@@ -1,6 +1,6 @@
 """Candidate models for flight price and traveller gender.
 
-Tree ensembles and logistic regression are MLlib estimators. Ordinary least
+The gender classifiers are MLlib estimators; price trees are in ``trees``. Ordinary least
 squares is solved from its sufficient statistics: every partition folds its
 rows into n, sums and a d x d cross-product matrix with NumPy (Arrow batches),
 Spark adds the partials, and the driver solves one small d x d system. That is
@@ -12,25 +12,16 @@ least-squares solver gives.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripspark.session import ensure_checkpoint_dir
-
 SEED = 42
 
-# Published candidate settings.
-FOREST_REGRESSOR = {"numTrees": 200, "maxDepth": 14}
-BOOSTED_REGRESSOR = {"maxIter": 300, "maxDepth": 6, "stepSize": 0.08}
 FOREST_CLASSIFIER = {"numTrees": 300, "maxDepth": 8}
 LOGISTIC_MAX_ITER = 1000
 
@@ -94,63 +85,9 @@ def spread(df: DataFrame, rows: int, keys: list[str]) -> DataFrame:
 
 
 # Memory in MB that one task may hold for split statistics. It decides how many
-# tree nodes are split in one pass over the rows, not which splits are chosen;
-# raise it where executors have room, for fewer passes on large training sets.
+# tree nodes are split in one pass over the rows, not which splits are chosen.
 SPLIT_STATISTICS_MB = 64
 
-# A forest is grown as this many groups of trees, fitted at the same time. In a
-# deep forest the statistics of its nodes outweigh the rows, and every partition
-# builds them for all nodes; groups share that work out where partitions repeat it.
-FOREST_GROUPS = 5
-
-
-def fit_forest_regressor(train: DataFrame, label: str = "label", trees: int = 200, depth: int = 14) -> list[Transformer]:
-    """Stages of a random forest that tries every feature at each split, on bootstrap rows.
-
-    Each group of trees is one stage, and the last stage averages them weighted
-    by their number of trees, so ``prediction`` is the mean over all ``trees``.
-    """
-    sizes = [len(range(g, trees, FOREST_GROUPS)) for g in range(min(FOREST_GROUPS, trees))]
-
-    def grow(group: int) -> Transformer:
-        return RandomForestRegressor(
-            labelCol=label,
-            predictionCol=f"_forest{group}",
-            numTrees=sizes[group],
-            maxDepth=depth,
-            featureSubsetStrategy="all",
-            bootstrap=True,
-            subsamplingRate=1.0,
-            seed=SEED + group,
-            maxMemoryInMB=SPLIT_STATISTICS_MB,
-        ).fit(train)
-
-    with ThreadPoolExecutor(len(sizes)) as pool:
-        groups = list(pool.map(grow, range(len(sizes))))
-    total = " + ".join(f"{n}D * _forest{g}" for g, n in enumerate(sizes))
-    return [*groups, SQLTransformer(statement=f"SELECT *, ({total}) / {trees}D AS prediction FROM __THIS__")]
-
-
-def boosted_regressor(label: str = "label", rounds: int = 300, depth: int = 6, rate: float = 0.08) -> GBTRegressor:
-    """Gradient-boosted trees on squared error, 0.9 row and feature sampling per tree."""
-    return GBTRegressor(
-        labelCol=label,
-        maxIter=rounds,
-        maxDepth=depth,
-        stepSize=rate,
-        subsamplingRate=0.9,
-        featureSubsetStrategy="0.9",
-        lossType="squared",
-        seed=SEED,
-        checkpointInterval=10,
-        maxMemoryInMB=SPLIT_STATISTICS_MB,
-    )
-
-
-def fit_boosted(train: DataFrame, label: str = "label", **params):
-    ensure_checkpoint_dir(train.sparkSession)
-    return boosted_regressor(label, **params).fit(train)
-
 
 def logistic_classifier(n_train: int, label: str = "label_index", max_iter: int = LOGISTIC_MAX_ITER) -> LogisticRegression:
     """Multinomial logistic regression minimising summed log-loss + 0.5·||w||² (C = 1).

@@ -14,6 +14,7 @@ import hashlib
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -24,17 +25,18 @@ from pyspark.sql import types as T
 from tripspark.operators import features as FE
 from tripspark.operators import models as M
 from tripspark.operators import preprocessing as PP
-from tripspark.operators.evaluation import regression_metrics
+from tripspark.operators.evaluation import passes_gate, regression_metrics
 from tripspark.operators.splits import exact_split
+from tripspark.operators.trees import fit_boosted, fit_forest
 from tripspark.operators.validation import FLIGHT_COLUMNS, validate_table
-from tripspark.session import workspace
+from tripspark.session import ensure_checkpoint_dir, workspace
 from tripspark.sources import store
 from tripspark.sources.fingerprint import input_fingerprint
 from tripspark.sources.tables import read_stored, read_table
 
 CANDIDATES = ["LinearRegression", "RandomForest", "GradientBoostedTrees"]
 # Version of the feature and fit definitions; stored fits of other versions are not reused.
-FIT_FORMAT = 2
+FIT_FORMAT = 3
 SPLIT_COLUMNS = ["travelCode", "userCode", "origin", "destination", "flightType", "price", "time", "distance", "agency", "date"]
 EXPERIMENT = "flight-price-regression"
 CANDIDATE_PARAMS = {
@@ -46,12 +48,11 @@ CANDIDATE_PARAMS = {
 
 @dataclass
 class PriceData:
-    """The split feature rows, frozen preprocessing and stored median."""
+    """Training and test rows, with frozen preprocessing and the stored median."""
 
     rows: DataFrame  # feature rows with is_test, persisted
     spec: PP.FeatureSpec
     median: float
-    train_vectors: DataFrame  # (travelCode, features, label), persisted
     fits: str | None = None  # folder of fitted candidates for this exact input
 
     @property
@@ -63,7 +64,6 @@ class PriceData:
         return self.rows.where(F.col("is_test"))
 
     def release(self) -> None:
-        self.train_vectors.unpersist()
         self.rows.unpersist()
 
 
@@ -77,7 +77,7 @@ def price_feature_rows(flights: DataFrame) -> tuple[DataFrame, float]:
     kept = kept_flights(flights)
     median = kept.select("distance", "time").transform(FE.median_speed).first()["m"]
     median = float(median) if median is not None else 0.0
-    return FE.flight_features(kept, median, keep=["travelCode", "userCode", "date"]), median
+    return FE.flight_features(kept, median, keep=FEATURE_ROW_COLUMNS), median
 
 
 def split_price_rows(flights: DataFrame, test_share: float = 0.2, seed: int = 42) -> tuple[DataFrame, float]:
@@ -86,36 +86,45 @@ def split_price_rows(flights: DataFrame, test_share: float = 0.2, seed: int = 42
     return exact_split(rows, SPLIT_COLUMNS, test_share, seed), median
 
 
-def prepare(flights: DataFrame, fits_root: str | None = None) -> PriceData:
-    """Split, fit preprocessing and cache the training vectors.
+FEATURE_ROW_COLUMNS = ["travelCode", "userCode", "date"]
+
 
-    With ``fits_root``, fitted candidates are kept below it under a
-    fingerprint of the input's files and plan and of the settings: every fit
-    here is deterministic (fixed seed, hash split), so a later job on unchanged
-    input reuses the fit. Input that is not read from files is always fitted.
+def fits_folder(flights: DataFrame, fits_root: str | None, settings: str) -> str | None:
+    """Folder for the fits of exactly these flights and settings; None where they have no identity.
+
+    Every fit is deterministic (fixed seed, sampling by row hash), so a later job
+    on unchanged input reuses it.
     """
-    key = input_fingerprint(flights, str(CANDIDATE_PARAMS)) if fits_root else None
-    fits = f"{fits_root.rstrip('/')}/v{FIT_FORMAT}-{key}" if key else None
+    key = input_fingerprint(flights, f"{CANDIDATE_PARAMS} {settings}") if fits_root else None
+    return f"{fits_root.rstrip('/')}/v{FIT_FORMAT}-{key}" if key else None
+
+
+def prepare(flights: DataFrame, fits_root: str | None = None) -> PriceData:
+    """Kept flights split at random, with preprocessing fitted on the training rows."""
     features, median = price_feature_rows(flights)
     # The split counts its hash buckets and then assigns rows: two reads of the
     # feature rows, served from one cached copy instead of two scans.
     features = features.persist(StorageLevel.MEMORY_AND_DISK)
     rows = exact_split(features, SPLIT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    n_train = rows.where(~F.col("is_test")).count()
+    spec = PP.fit_spec(rows.where(~F.col("is_test")), FE.CATEGORICAL, FE.NUMERIC)
     features.unpersist()
+    return PriceData(rows, spec, median, fits_folder(flights, fits_root, "split"))
+
+
+def prepare_past(flights: DataFrame, cut: _dt.date, fits_root: str | None = None) -> PriceData:
+    """Kept flights with those before ``cut`` as training rows and all later ones as test rows.
+
+    Everything learned, the median speed included, comes from the training rows.
+    """
+    kept = kept_flights(flights).withColumn("is_test", F.col("travel_date") >= F.lit(cut))
+    median = FE.median_speed(kept.where(~F.col("is_test"))).first()["m"] or 0.0
+    rows = FE.flight_features(kept, float(median), keep=[*FEATURE_ROW_COLUMNS, "is_test"]).persist(StorageLevel.MEMORY_AND_DISK)
     spec = PP.fit_spec(rows.where(~F.col("is_test")), FE.CATEGORICAL, FE.NUMERIC)
-    vectors = M.spread(
-        PP.encoder(spec).transform(rows.where(~F.col("is_test"))).select(
-            "travelCode", "features", F.col("price").alias("label")
-        ),
-        n_train,
-        ["travelCode", "label"],
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    return PriceData(rows, spec, median, vectors, fits)
+    return PriceData(rows, spec, float(median), fits_folder(flights, fits_root, f"before {cut}"))
 
 
 def fit_candidate(data: PriceData, name: str) -> PipelineModel:
-    """The full scoring pipeline of one candidate, fitted on the training vectors.
+    """The full scoring pipeline of one candidate, fitted on the training rows.
 
     Reuses the stored fit for identical input when ``data.fits`` holds one;
     a new fit is stored as a version and marked done only once fully written.
@@ -134,25 +143,25 @@ def fit_candidate(data: PriceData, name: str) -> PipelineModel:
 
 
 def _fit(data: PriceData, name: str) -> PipelineModel:
-    enc = PP.encoder(data.spec).stages
+    enc = PP.encoder(data.spec)
+    settings = CANDIDATE_PARAMS.get(name, {})
+    trees = {"depth": settings.get("max_depth"), "seed": M.SEED}
     if name == "LinearRegression":
-        intercept, weights = M.least_squares(data.train_vectors)
-        return PipelineModel(stages=[*enc, PP.linear_stage(data.spec, intercept, list(weights))])
-    if name == "RandomForest":
-        return PipelineModel(stages=[*enc, *M.fit_forest_regressor(data.train_vectors, **_tree_params(M.FOREST_REGRESSOR))])
-    if name == "GradientBoostedTrees":
-        model = M.fit_boosted(data.train_vectors, **_boost_params(M.BOOSTED_REGRESSOR))
+        intercept, weights = M.least_squares(enc.transform(data.train), label=FE.LABEL)
+        model = PP.linear_stage(data.spec, intercept, list(weights))
+    elif name == "RandomForest":
+        model = fit_forest(data.train, data.spec, FE.LABEL, settings["n_estimators"], **trees)
+    elif name == "GradientBoostedTrees":
+        model = fit_boosted(data.train, data.spec, FE.LABEL, settings["n_estimators"], rate=settings["learning_rate"], **trees)
     else:
         raise ValueError(f"unknown candidate {name}")
-    return PipelineModel(stages=[*enc, model])
-
-
-def _tree_params(p: dict) -> dict:
-    return {"trees": p["numTrees"], "depth": p["maxDepth"]}
+    return PipelineModel(stages=[*enc.stages, model])
 
 
-def _boost_params(p: dict) -> dict:
-    return {"rounds": p["maxIter"], "depth": p["maxDepth"], "rate": p["stepSize"]}
+def fit_candidates(data: PriceData, candidates: list[str]) -> dict[str, PipelineModel]:
+    """All ``candidates``, fitted at the same time so that none leaves cores idle."""
+    with ThreadPoolExecutor(len(candidates)) as pool:
+        return dict(zip(candidates, pool.map(lambda name: fit_candidate(data, name), candidates)))
 
 
 def predict_test(data: PriceData, model: PipelineModel) -> DataFrame:
@@ -198,9 +207,7 @@ def train_price(spark: SparkSession, flights: DataFrame, root: str, candidates:
     """
     data = prepare(flights, fits_root=f"{root.rstrip('/')}/fits")
     try:
-        # Boosting waits on many short jobs, which leave cores free for the forest.
-        with ThreadPoolExecutor(len(candidates)) as pool:
-            models = dict(zip(candidates, pool.map(lambda name: fit_candidate(data, name), candidates)))
+        models = fit_candidates(data, candidates)
         metrics = _metrics_rows({n: predict_test(data, m) for n, m in models.items()})
     finally:
         data.release()
@@ -338,6 +345,38 @@ def gated_price_retrain(
     )
 
 
+def backtest_price_model(
+    spark: SparkSession,
+    data_dir: str,
+    cut: str = "2023-01-01",
+    minimum_r2: float = 0.90,
+    candidates: list[str] = CANDIDATES,
+) -> DataFrame:
+    """Train on flights before ``cut`` and report each later month: how long a published model stays good enough.
+
+    ``passed`` tells whether the month's R2, rounded to 4 decimals, clears the gate for publishing.
+    """
+    ensure_checkpoint_dir(spark)
+    fits_root = f"{price_model_root(spark, data_dir)}/fits"
+    data = prepare_past(read_table(spark, data_dir, "flights"), _dt.date.fromisoformat(cut), fits_root)
+    try:
+        month = F.trunc("travel_date", "month").alias("month")
+        tested = [
+            model.transform(data.test).select(F.lit(name).alias("model"), month, FE.LABEL, "prediction")
+            for name, model in fit_candidates(data, candidates).items()
+        ]
+        metrics = regression_metrics(reduce(DataFrame.unionByName, tested), ["model", "month"], FE.LABEL, "prediction").checkpoint()
+    finally:
+        data.release()
+    return metrics.select(
+        "model",
+        "month",
+        F.col("n").alias("flights"),
+        *(F.col(f"{name}_raw").alias(name) for name in ("MAE", "RMSE", "R2")),
+        passes_gate(F.col("R2_raw"), minimum_r2).alias("passed"),
+    )
+
+
 def price_model_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics report of the published price model (trained and published first if none is)."""
     published_price_model(spark, data_dir)

@@ -1,43 +1,61 @@
-"""Exact quantiles without gathering a group's values in one task."""
+"""Exact quantiles by narrowing: a sketch brackets the wanted ranks, and only values inside are sorted."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripspark.operators.sizing import broadcast_if_small
 from tripspark.session import ensure_checkpoint_dir
 
+#: The sketch's rank error is at most one row in ``ACCURACY``; brackets reach ten times as far on either side.
+ACCURACY = 100_000
+MARGIN = 10 / ACCURACY
+
+#: Groups of at most so many rows are counted value by value.
+SMALL_GROUP = 100_000
+
 
-def exact_quantiles(rows: DataFrame, value: str, probabilities: list[float], by: str | None = None) -> DataFrame:
+def exact_quantiles(
+    rows: DataFrame, value: str, probabilities: list[float], by: str | None = None, small_group: int = SMALL_GROUP
+) -> DataFrame:
     """(by, n, q): count and exact quantiles of the non-null values, interpolated at p * (n - 1).
 
-    Equal values are counted first, then dealt over tasks by range. Each task
-    ranks only its own range, starting from the number of rows in the ranges
-    before it. Without ``by`` there is one row, with null quantiles when no value exists.
+    Values outside all brackets are only counted, one number per gap, so neither the
+    shuffle nor any task holds more than a few in ten thousand of a large group's
+    values. Without ``by`` there is one row, with null quantiles when no value exists;
+    with it, rows whose ``by`` is null are left out.
     """
-    ensure_checkpoint_dir(rows.sparkSession)
     keys = [by] if by else []
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n"))
-    # Stored, since a range partitioning may fall differently when computed again.
-    ranges = counts.repartitionByRange(*keys, value).withColumn("part", F.spark_partition_id()).checkpoint()
+    known = rows.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
+    shares = [min(max(p + side, 0.0), 1.0) for p in probabilities for side in (-MARGIN, MARGIN)]
+    sketch = known.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", shares, ACCURACY).alias("_cuts"))
+    if by:
+        ensure_checkpoint_dir(rows.sparkSession)
+        placed = known.join(broadcast_if_small(sketch.checkpoint()), by)
+    else:
+        n, cuts = sketch.first()
+        placed = known.withColumns({"_n": F.lit(n), "_cuts": F.lit(cuts or [0.0] * len(shares))})
+    brackets = [(F.col("_cuts")[i], F.col("_cuts")[i + 1]) for i in range(0, len(shares), 2)]
+    v = F.col("_v")
+    inside = reduce(lambda a, b: a | b, [(v >= low) & (v <= high) for low, high in brackets], F.col("_n") <= small_group)
+    # Each bracket end that a value has passed moves it one stretch on, so stretches are in the order of values.
+    stretch = reduce(lambda a, b: a + b, [(v >= low).cast("int") + (v > high).cast("int") for low, high in brackets])
+    counts = placed.groupBy(*keys, stretch.alias("_stretch"), F.when(inside, v).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
     group = Window.partitionBy(*keys)
-    earlier = group.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        ranges.groupBy(*keys, "part")
-        .agg(F.sum("n").alias("size"))
-        .select(
-            *keys, "part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start"), F.sum("size").over(group).alias("total")
-        )
+    ranked = counts.select(
+        *keys, "_v", "_c", F.sum("_c").over(group).alias("total"), F.sum("_c").over(group.orderBy("_stretch", "_v")).alias("_end")
     )
-    within = Window.partitionBy(*keys, "part").orderBy(value)
-    ranked = ranges.join(starts, [*keys, "part"]).withColumn("end", F.col("start") + F.sum("n").over(within))
 
     def at(rank):
-        return F.max(F.when((F.col("end") > rank) & (F.col("end") - F.col("n") <= rank), F.col(value)))
+        return F.max(F.when((F.col("_end") > rank) & (F.col("_end") - F.col("_c") <= rank), F.col("_v")))
 
     found, quantiles = [], []
     for i, p in enumerate(probabilities):
-        found += [at(F.floor(F.lit(p) * (F.col("total") - 1))).alias(f"low{i}"), at(F.ceil(F.lit(p) * (F.col("total") - 1))).alias(f"high{i}")]
+        place = F.lit(p) * (F.col("total") - 1)
+        found += [at(F.floor(place)).alias(f"low{i}"), at(F.ceil(place)).alias(f"high{i}")]
         place = F.lit(p) * (F.col("count") - 1)
         share = place - F.floor(place)
         quantiles.append(F.col(f"low{i}") * (1 - share) + F.col(f"high{i}") * share)

@@ -18,6 +18,7 @@ from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,7 +37,7 @@ from tripspark.sources.tables import read_stored, read_table
 
 CANDIDATES = ["LinearRegression", "RandomForest", "GradientBoostedTrees"]
 # Version of the feature and fit definitions; stored fits of other versions are not reused.
-FIT_FORMAT = 3
+FIT_FORMAT = 4
 SPLIT_COLUMNS = ["travelCode", "userCode", "origin", "destination", "flightType", "price", "time", "distance", "agency", "date"]
 EXPERIMENT = "flight-price-regression"
 CANDIDATE_PARAMS = {
@@ -123,39 +124,36 @@ def prepare_past(flights: DataFrame, cut: _dt.date, fits_root: str | None = None
     return PriceData(rows, spec, float(median), fits_folder(flights, fits_root, f"before {cut}"))
 
 
+TREE_MODELS = {"RandomForest": RandomForestRegressionModel, "GradientBoostedTrees": GBTRegressionModel}
+
+
 def fit_candidate(data: PriceData, name: str) -> PipelineModel:
     """The full scoring pipeline of one candidate, fitted on the training rows.
 
-    Reuses the stored fit for identical input when ``data.fits`` holds one;
-    a new fit is stored as a version and marked done only once fully written.
+    Trees are kept below ``data.fits`` and reused for identical input; a fit
+    counts as done only once it is fully written.
     """
-    if data.fits is None:
-        return _fit(data, name)
+    encoder = PP.encoder(data.spec)
+    if name == "LinearRegression":
+        intercept, weights = M.least_squares(encoder.transform(data.train), label=FE.LABEL)
+        return PipelineModel(stages=[*encoder.stages, PP.linear_stage(data.spec, intercept, list(weights))])
+    if name not in TREE_MODELS:
+        raise ValueError(f"unknown candidate {name}")
+    spark = data.rows.sparkSession
     root = f"{data.fits}/{name}"
-    done = store.published_version(data.rows.sparkSession, root)
+    done = store.published_version(spark, root) if data.fits else None
     if done is not None:
-        return PipelineModel.load(store.version_path(root, done))
-    model = _fit(data, name)
+        return PipelineModel(stages=[*encoder.stages, TREE_MODELS[name].load(store.version_path(root, done))])
     version = store.new_version()
-    model.write().save(store.version_path(root, version))
-    store.publish_version(data.rows.sparkSession, root, version)
-    return model
-
-
-def _fit(data: PriceData, name: str) -> PipelineModel:
-    enc = PP.encoder(data.spec)
-    settings = CANDIDATE_PARAMS.get(name, {})
-    trees = {"depth": settings.get("max_depth"), "seed": M.SEED}
-    if name == "LinearRegression":
-        intercept, weights = M.least_squares(enc.transform(data.train), label=FE.LABEL)
-        model = PP.linear_stage(data.spec, intercept, list(weights))
-    elif name == "RandomForest":
-        model = fit_forest(data.train, data.spec, FE.LABEL, settings["n_estimators"], **trees)
-    elif name == "GradientBoostedTrees":
-        model = fit_boosted(data.train, data.spec, FE.LABEL, settings["n_estimators"], rate=settings["learning_rate"], **trees)
+    settings = CANDIDATE_PARAMS[name]
+    common = {"depth": settings["max_depth"], "seed": M.SEED, "path": store.version_path(root, version) if data.fits else None}
+    if name == "RandomForest":
+        model = fit_forest(data.train, data.spec, FE.LABEL, settings["n_estimators"], **common)
     else:
-        raise ValueError(f"unknown candidate {name}")
-    return PipelineModel(stages=[*enc.stages, model])
+        model = fit_boosted(data.train, data.spec, FE.LABEL, settings["n_estimators"], rate=settings["learning_rate"], **common)
+    if data.fits:
+        store.publish_version(spark, root, version)
+    return PipelineModel(stages=[*encoder.stages, model])
 
 
 def fit_candidates(data: PriceData, candidates: list[str]) -> dict[str, PipelineModel]:

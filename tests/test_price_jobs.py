@@ -1,8 +1,11 @@
 """The price jobs on a validated table: gate, publication, run log, scoring."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
+from tripspark.functions import parse_travel_date
 from tripspark.operators.scoring import score_flights
 from tripspark.plans import price_model as PM
 from tripspark.sources import store
@@ -55,3 +58,29 @@ def test_run_log_appends_and_bundle_scores(spark, clean_dir, scratch):
     scored = score_flights(bundle, bmeta, read_table(spark, clean_dir, "flights"))
     assert scored.where(F.col("error").isNotNull()).count() == 0
     assert scored.where(F.col("predicted_price").isNull()).count() == 0
+
+
+def test_backtest_learns_from_the_past_only(spark, clean_dir, tmp_path_factory):
+    """Other fares, cities and speeds after the cut change the later months' errors, but not the models."""
+    cut = date(2023, 1, 1)
+    flights = read_table(spark, clean_dir, "flights")
+    future = F.year(parse_travel_date("date")) >= 2023
+    later = flights.withColumns(
+        {
+            "price": F.when(future, F.col("price") * 9).otherwise(F.col("price")),
+            "to": F.when(future, F.lit("Elsewhere")).otherwise(F.col("to")),
+            "distance": F.when(future, F.lit(1.0)).otherwise(F.col("distance")),
+        }
+    )
+    first, second = PM.prepare_past(flights, cut), PM.prepare_past(later, cut)
+    assert first.median == second.median and first.spec == second.spec
+    sample = first.test.limit(50).persist()
+    one, other = (
+        [r["prediction"] for r in PM.fit_candidate(data, "LinearRegression").transform(sample).collect()] for data in (first, second)
+    )
+    assert one == pytest.approx(other)
+    report = PM.backtest_price_model(spark, clean_dir, candidates=FAST).collect()
+    months = [r["month"] for r in report]
+    assert len(months) == len(set(months)) and min(months) >= cut and all(m.day == 1 for m in months)
+    assert sum(r["flights"] for r in report) == first.test.count()
+    assert all(r["passed"] == (round(r["R2"], 4) >= 0.9) for r in report)

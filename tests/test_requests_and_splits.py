@@ -80,3 +80,12 @@ def test_split_with_a_hot_group_of_copies(spark):
     def tally(d):
         return sorted((r["id"], r["g"], r["is_test"], r["count"]) for r in d.groupBy("id", "g", "is_test").count().collect())
     assert tally(out) == tally(again)
+
+
+def test_last_value_of_a_repeated_key_counts(spark):
+    """The request body is made up for the test."""
+    body = '{"from": "A", "from": "B", "to": "C", "time": 1, "time": 2.5}'
+    rows = spark.createDataFrame([(1, "predict", body), (2, "predict", '{"from": ')], "request_id long, endpoint string, body string")
+    found = {r["request_id"]: r for r in parse_requests(rows).collect()}
+    assert (found[1]["from"], found[1]["time"], found[1]["error"]) == ("B", 2.5, None)
+    assert "valid JSON" in found[2]["error"]

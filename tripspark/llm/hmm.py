@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripspark.llm.common import fold, map_arrow, read_documents, stored
+from tripspark.llm.common import fold, least_count, map_arrow, read_documents, stored
 
 STATES, OWN_SYMBOLS, CLASSES = 8, 4000, 96
 SYMBOLS = OWN_SYMBOLS + CLASSES
@@ -266,7 +266,8 @@ def score(docs: DataFrame, training) -> DataFrame:
     marked = docs.select("doc_id", "text", (~training).alias("held_out"))
     counts = stored(word_counts(marked.where("not held_out")), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    head = [(bytes(r[0]), r[1]) for r in counts.orderBy(F.desc("n"), "word").limit(HEAD).collect()]
+    frequent = counts.where(F.col("n") >= least_count(counts, "n", HEAD)).collect()
+    head = sorted(((bytes(word), n) for word, n in frequent), key=lambda r: (-r[1], r[0]))
     rows = stored(coded(marked, head, ["doc_id", "held_out"]).withColumn("row", F.monotonically_increasing_id()), "word-symbols")
     model = train(rows.where("not held_out"))
 

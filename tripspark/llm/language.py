@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 from tripspark.llm.common import fold, map_arrow, read_documents
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 NO_LETTERS = re.compile(r"[\W\d_]+")
 
-#: Training text per language: documents drawn, characters of each, and dictionary size in bytes.
-SAMPLE_DOCS, SAMPLE_CHARS, DICTIONARY_BYTES = 200, 2_000, 200_000
+#: Labelled documents per language whose whole texts form its dictionary.
+SAMPLE_DOCS = 100
 
 #: Texts are compressed in blocks, so that the dictionary matters as much at the end as at the start.
 BLOCK_BYTES = 16_384
@@ -33,24 +32,24 @@ LEAST_MARGIN = 0.01
 
 
 def dictionaries(labelled: DataFrame) -> dict[str, bytes]:
-    """Raw dictionary content per language from (doc_id, text, lang) rows.
+    """Raw dictionary content per language from (text, lang) rows.
 
-    Draws a bounded, repeatable sample per language in hash order. The driver
-    receives at most ``SAMPLE_DOCS * SAMPLE_CHARS`` characters of each. The
-    languages come in the order of their labelled documents, most first.
+    Draws ``SAMPLE_DOCS`` texts per language in the order of their hash, and
+    keeps them whole. The languages come in the order of their labelled
+    documents, most first.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "part"), "part")
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     usable = labelled.where("lang is not null and length(text) > 0")
     sizes = dict(usable.groupBy("lang").count().collect())
     rows = (
-        usable.select("lang", "doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("part"))
+        usable.select("lang", F.col("text").alias("part"))
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= SAMPLE_DOCS)
         .groupBy("lang")
         .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", "part"))), lambda x: x["part"]), "\n").alias("text"))
         .collect()
     )
-    return {r["lang"]: letters(r["text"])[-DICTIONARY_BYTES:] for r in sorted(rows, key=lambda r: (-sizes[r["lang"]], r["lang"]))}
+    return {r["lang"]: letters(r["text"]) for r in sorted(rows, key=lambda r: (-sizes[r["lang"]], r["lang"]))}
 
 
 def letters(text: str) -> bytes:
@@ -64,7 +63,7 @@ def identify(docs: DataFrame, content: dict[str, bytes], doc_id: str = "doc_id",
     ``score`` is the share of bytes that the best language saves against the
     runner-up. Null texts, texts without a letter, and all texts when no
     language was learned are ``und`` with score 0. Ties go to the first in
-    ``content``.
+    ``content``. Repeated rows each get the same answer.
     """
     names = list(content)
     models: list[zstandard.ZstdCompressor] = []
@@ -77,7 +76,7 @@ def identify(docs: DataFrame, content: dict[str, bytes], doc_id: str = "doc_id",
                 models.append(zstandard.ZstdCompressor(dict_data=prime, write_content_size=False, write_checksum=False))
         found, scores = [], []
         for value in batch.column("text").to_pylist():
-            if not names or not value or not LETTER.search(value):
+            if not names or not value or not any(map(str.isalpha, value)):
                 found.append(UNDETERMINED)
                 scores.append(0.0)
                 continue

@@ -9,7 +9,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripspark.llm import alignment, chunks, common, tokens
+from tripspark.llm import alignment, chunks, common, language, tokens
 
 ODD_TEXTS = [
     None,
@@ -139,3 +139,18 @@ def test_spread_join_keeps_every_row(spark):
     table = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("least"))
     joined = common.join_spread(rows, table, "key", "n")
     assert joined.count() == 5000 and joined.where("key = 'hot' and least = 0 and n = 4000").count() == 4000
+
+
+def test_signs_that_look_like_digits_are_no_letters(spark):
+    labelled = spark.createDataFrame([("the cat and the dog " * 9, "en"), ("der Hund und die Katze " * 9, "de")], "text string, lang string")
+    docs = spark.createDataFrame([(1, "½ ² ① 7 _"), (2, "½ der Hund und"), (3, None)], "doc_id long, text string")
+    found = {r["doc_id"]: r["lang_pred"] for r in language.identify(docs, language.dictionaries(labelled)).collect()}
+    assert found == {1: "und", 2: "de", 3: "und"}
+
+
+def test_least_count_keeps_to_its_limit(spark):
+    counts = spark.range(1, 5001).withColumnRenamed("id", "n")
+    for most in (0, 1, 10, 700, 5000):
+        reached = counts.where(F.col("n") >= common.least_count(counts, "n", most)).count()
+        assert 0.8 * most - 300 <= reached <= most
+    assert common.least_count(counts, "n", 5000) == 1

@@ -6,7 +6,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-import tiktoken
 from pyspark.sql import functions as F
 
 from tripspark.llm import language, licenses, pieces, quality, tokens
@@ -84,13 +83,26 @@ def test_pieces_round_trip(table, request):
 
 
 @pytest.mark.parametrize("rule", ["first", "middle", "last"])
-def test_section_tokens_add_up(odd_docs, rule):
-    encoding, sizes = tokens.encoder(pieces.vocabulary_path(None, tokens.VOCABULARY))
-    assert isinstance(encoding, tiktoken.Encoding)
-    texts = {r[0]: r[1] or "" for r in odd_docs.select("doc_id", "text").collect()}
-    for r in tokens.section_token_counts(odd_docs, rule=rule).collect():
+def test_section_counts_equal_a_walk_over_the_bytes(spark, odd_docs, rule):
+    """Each token's first and last byte are looked up in a list that names the character of every byte."""
+    model = tokens.encoder(pieces.vocabulary_path(None, tokens.VOCABULARY))
+    long_runs = spark.createDataFrame([(50, "a" + " " * 200_000 + "b\n\nc"), (51, "\n" * 50_000)], "doc_id long, text string")
+    docs = odd_docs.select("doc_id", "text").unionByName(long_runs)
+    texts = {r[0]: r[1] or "" for r in docs.collect()}
+    for r in tokens.section_token_counts(docs, rule=rule).collect():
         text = texts[r.doc_id]
-        assert r.n_tokens == len(encoding.encode_ordinary(text)) == sum(s.n_tokens for s in r.sections)
+        character = [i for i, c in enumerate(text) for _ in c.encode()]
+        owners, at = Counter(), 0
+        for token in model.encode(text):
+            first, last = character[at], character[at + len(model.tokens[token]) - 1]
+            owners[{"first": first, "middle": (first + last) // 2, "last": last}[rule]] += 1
+            at += len(model.tokens[token])
+        per_line, line = Counter(), 0
+        for i, c in enumerate(text):
+            per_line[line] += owners[i]
+            line += c == "\n"
+        assert r.n_tokens == sum(owners.values())
+        assert [s.n_tokens for s in r.sections] == [per_line[i] for i in range(text.count("\n") + 1)]
         assert "".join(text[s.start : s.end] for s in r.sections) == text
 
 

@@ -120,21 +120,20 @@ def list_column(parts: list[np.ndarray]) -> pa.ListArray:
 
 
 def least_count(counts: DataFrame, n: str, most: int) -> int:
-    """The least power of two that at most ``most`` rows of ``counts`` reach in column ``n``.
+    """The least number that at most ``most`` rows of ``counts`` reach in column ``n``, to within an eighth.
 
-    It comes from at most 64 numbers of rows by size, so callers may collect or
-    broadcast the rows that reach it, however many rows there are in all.
+    It comes from the numbers of rows by the four leading bits of ``n``, a few hundred at most, so callers
+    may collect or broadcast the rows that reach it, however many rows there are in all.
     """
-    sizes = counts.groupBy(F.length(F.bin(n)).alias("bits")).agg(F.count(F.lit(1)).alias("rows")).collect()
-    reached, least = 0, 64
-    for bits, rows in sorted(((r["bits"], r["rows"]) for r in sizes), reverse=True):
+    unit = F.pow(F.lit(2), F.greatest(F.length(F.bin(n)) - 4, F.lit(0))).cast("long")
+    steps = counts.groupBy((F.col(n) - F.col(n) % unit).alias("step")).agg(F.count(F.lit(1)).alias("rows")).collect()
+    reached, least = 0, (1 << 63) - 1
+    for step, rows in sorted(map(tuple, steps), reverse=True):
         reached += rows
         if reached > most:
             break
-        least = bits
-    else:
-        least = 1
-    return min(1 << (least - 1), (1 << 63) - 1)
+        least = step
+    return least
 
 
 #: Tasks that share the rows of one frequent key in ``join_spread``.

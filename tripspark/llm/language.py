@@ -38,7 +38,7 @@ def dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     keeps them whole. The languages come in the order of their labelled
     documents, most first.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("part"), "part")
     usable = labelled.where("lang is not null and length(text) > 0")
     sizes = dict(usable.groupBy("lang").count().collect())
     rows = (

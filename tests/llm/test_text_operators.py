@@ -1,6 +1,7 @@
 """Operators that judge each text by itself, against brute-force versions."""
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -150,7 +151,7 @@ def test_license_notices_match_every_line_that_contains_them(small_docs):
     for r in small_docs.collect():
         for at, line in enumerate(r.text.split("\n")):
             held = set(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", line.translate(LOWER)))
-            for notice, label in licenses.NOTICES:
+            for notice, label, _ in licenses.NOTICES:
                 need = set(notice.split())
                 if len(need & held) >= licenses.CONTAINMENT * len(need):
                     want.add((r.doc_id, at, label))
@@ -183,11 +184,50 @@ def test_license_notices_wrapped_over_lines(spark):
     assert [got[i].score for i in texts] == [1, 1, 1, 1, 1, 1, 0]
 
 
+def test_similar_license_notices_keep_their_own_labels(spark):
+    """Notices as they stand in source files; the words around them are made up for the test."""
+    texts = {
+        1: ("This file is subject to the terms of the Eclipse Public License v 2.0.", "epl-2.0"),
+        2: (" ".join(f"{word} {'other ' * 200}" for word in "released under the mit license".split()), ""),
+        3: ("licensed under the GNU Lesser General Public License, version 3", "gpl,lgpl"),
+        4: ("Licensed under the MIT license; the Apache project and version 2.0 are named here too.", "mit"),
+        5: ("under the terms of the GNU Affero General Public License as published by\n * the Free Software Foundation", "agpl,gpl"),
+        6: ("subject to the terms of the license of the public mozilla v 2 0", ""),
+        7: ("", ""),
+        8: (None, ""),
+    }
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in texts.items()], "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.scan(docs).collect()} == {i: label for i, (_, label) in texts.items()}
+
+
+def test_license_notices_do_not_depend_on_line_breaks_and_can_be_given(spark):
+    """Brute force over every run of words, with a notice that is made up for the test."""
+    own = licenses.Notice("shared under the harbour data terms version 7", "harbour", "harbour data terms")
+    rng = random.Random(5)
+    words = [*own.text.split(), "x", "y", "harbour", "terms"]
+    texts = [" ".join(w if rng.random() < 0.8 else rng.choice(words) for w in own.text.split() * 2) for _ in range(60)]
+    texts += [" ".join(rng.choice(words) for _ in range(40)) for _ in range(60)]
+    need = licenses.CONTAINMENT * len(set(own.text.split()))
+    span = licenses.SPREAD * len(own.text.split())
+
+    def holds(text):
+        said = text.split()
+        names = [(i, w) for i, w in enumerate(said) if w in own.text.split()]
+        keys = [(names[j][0], names[j + 2][0]) for j in range(len(names) - 2) if [w for _, w in names[j : j + 3]] == own.key.split()]
+        runs = [(i, set(said[i : i + span]) & set(own.text.split())) for i in range(len(said))]
+        return any(len(held) >= need and i <= first and last < i + span for i, held in runs for first, last in keys)
+
+    rows = [(2 * i, t) for i, t in enumerate(texts)] + [(2 * i + 1, t.replace(" ", "\n")) for i, t in enumerate(texts)]
+    got = {r.doc_id: "harbour" in r.labels for r in licenses.scan(spark.createDataFrame(rows, "doc_id long, text string"), notices=[own]).collect()}
+    assert got == {i: holds(t.replace("\n", " ")) for i, t in rows}
+    assert 10 < sum(got.values()) < len(got) - 10
+
+
 def test_license_candidates_have_enough_words_after_the_first_match(spark):
-    counts = {w: 9 for text, _ in (*licenses.PHRASES, *licenses.NOTICES) for w in text.split()}
+    counts = {w: 9 for text, *_ in (*licenses.PHRASES, *licenses.NOTICES) for w in text.split()}
     counts |= {"mit": 5, "any": 1, "charge": 1, "copy": 1, "forms": 1}
     whole = "released under the mit license".split()
     rows = [("whole", whole), ("late", ["any", "charge", "copy", "forms", "mit"])]
     built = licenses.templates(counts, licenses.CONTAINMENT)
     found = licenses.candidates(spark.createDataFrame(rows, "key string, known array<string>"), built, counts)
-    assert [r.key for r in found.where("array_contains(ordered, 'mit')").collect()] == ["whole"]
+    assert {r.key for r in found.where("array_contains(ordered, 'mit')").collect()} == {"whole"}

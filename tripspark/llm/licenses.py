@@ -4,13 +4,16 @@ Template words are ordered from rare to frequent over the whole corpus. A text
 that holds at least the required share of a template's words must hold one of
 its first few words in that order (prefix filter), enough template words in all
 (length filter) and enough of them after the first match (positional filter).
-Only documents that pass are read again, to locate the notice in a line or in a
-run of words over several lines, or the words of a phrase next to each other.
+Only documents that pass are read again, to locate the notice: a run of words
+that holds the template's key phrase and the required share of its words. Line
+breaks do not matter.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,23 +26,57 @@ BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases whose words must stand next to each other, and the label each gives.
 PHRASES = (("cc by", "cc-by"), ("general public license", "gpl"), ("all rights reserved", "reserved"))
 
-#: Usual wordings of license notices, and the label each gives.
+
+class Notice(NamedTuple):
+    """Usual wording of a license notice, its label, and the phrase that no notice of another license has."""
+
+    text: str
+    label: str
+    key: str
+
+
+#: Sentences that license notices and the headers of source files use.
 NOTICES = (
-    ("licensed under cc by nc 4 0", "cc-by-nc-4.0"),
-    ("licensed under a creative commons attribution 4 0 international license", "creative-commons"),
-    ("licensed under the gnu general public license version 3", "gpl-3.0"),
-    ("licensed under the gnu lesser general public license", "lgpl"),
-    ("licensed under the apache license version 2 0", "apache-2.0"),
-    ("released under the mit license", "mit"),
-    ("permission is hereby granted free of charge to any person obtaining a copy of this software", "mit"),
-    ("redistribution and use in source and binary forms with or without modification are permitted", "bsd"),
-    ("subject to the terms of the mozilla public license v 2 0", "mpl-2.0"),
+    Notice("licensed under cc by nc 4 0", "cc-by-nc-4.0", "cc by nc"),
+    Notice("licensed under a creative commons attribution 4 0 international license", "creative-commons", "creative commons attribution"),
+    Notice("licensed under the gnu general public license version 3", "gpl-3.0", "gnu general public license"),
+    Notice("under the terms of the gnu general public license as published by the free software foundation", "gpl", "gnu general public license"),
+    Notice("licensed under the gnu lesser general public license", "lgpl", "gnu lesser general public license"),
+    Notice(
+        "under the terms of the gnu lesser general public license as published by the free software foundation",
+        "lgpl",
+        "gnu lesser general public license",
+    ),
+    Notice(
+        "under the terms of the gnu affero general public license as published by the free software foundation",
+        "agpl",
+        "gnu affero general public license",
+    ),
+    Notice("licensed under the apache license version 2 0", "apache-2.0", "apache license"),
+    Notice("released under the mit license", "mit", "mit license"),
+    Notice("licensed under the mit license", "mit", "mit license"),
+    Notice(
+        "permission is hereby granted free of charge to any person obtaining a copy of this software", "mit", "granted free of charge"
+    ),
+    Notice(
+        "redistribution and use in source and binary forms with or without modification are permitted", "bsd", "source and binary forms"
+    ),
+    Notice("subject to the terms of the mozilla public license v 2 0", "mpl-2.0", "mozilla public license"),
+    Notice("made available under the terms of the eclipse public license 2 0", "epl-2.0", "eclipse public license"),
+    Notice("subject to the terms of the eclipse public license v 2 0", "epl-2.0", "eclipse public license"),
+    Notice(
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+        "isc",
+        "with or without fee",
+    ),
+    Notice("this is free and unencumbered software released into the public domain", "unlicense", "free and unencumbered software"),
+    Notice("distributed under the boost software license version 1 0", "bsl-1.0", "boost software license"),
 )
 
-#: Share of a notice's distinct words that a line, or a run of words over lines, must hold.
+#: Share of a notice's distinct words that a run of words must hold.
 CONTAINMENT = 0.9
 
-#: A notice wrapped over lines may have as many other words in it (comment marks, tags) as it has words itself.
+#: A run has at most so many times the words of the notice: comment marks, tags and names may stand between them.
 SPREAD = 2
 
 
@@ -47,29 +84,42 @@ def license_words(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), BETWEEN), lambda w: w != "")
 
 
-def templates(counts: dict[str, int], containment: float) -> list[tuple]:
-    """(id, label, phrase words or None, words from rare to frequent, words needed, most words of a run, first word, prefix) per template."""
+class Template(NamedTuple):
+    """A phrase or notice as the join uses it; ``ordered`` runs from rare to frequent words."""
+
+    number: int
+    label: str
+    phrase: bool
+    key: list[str]
+    ordered: list[str]
+    need: int
+    span: int
+    prefix: list[str]
+
+
+def templates(counts: dict[str, int], containment: float, notices: Sequence[Notice] = NOTICES) -> list[Template]:
+    """The phrases and ``notices``, with words ordered by their ``counts``."""
     out = []
-    for text, label in (*PHRASES, *NOTICES):
-        phrase = (text, label) in PHRASES
-        ordered = sorted(set(text.split()), key=lambda w: (counts.get(w, 0), w))
-        need = len(ordered) if phrase else math.ceil(containment * len(ordered) - 1e-9)
+    for text, label, key in (*((text, label, None) for text, label in PHRASES), *notices):
         said = text.split()
-        out.append((len(out), label, said if phrase else None, ordered, need, SPREAD * len(said), said[0], ordered[: len(ordered) - need + 1]))
+        ordered = sorted(set(said), key=lambda w: (counts.get(w, 0), w))
+        need = len(ordered) if key is None else math.ceil(containment * len(ordered) - 1e-9)
+        span = len(said) if key is None else SPREAD * len(said)
+        out.append(Template(len(out), label, key is None, (key or text).split(), ordered, need, span, ordered[: len(ordered) - need + 1]))
     return out
 
 
-def candidates(rows: DataFrame, built: list[tuple], counts: dict[str, int]) -> DataFrame:
+def candidates(rows: DataFrame, built: list[Template], counts: dict[str, int]) -> DataFrame:
     """Pairs of a text and a template that pass the prefix, length and positional filters.
 
     With the words of both from rare to frequent, the first common word of a
     pair is followed by all others, so both sides must have enough words from there on.
     """
     index = rows.sparkSession.createDataFrame(
-        [(word, at, *t[:7]) for t in built for at, word in enumerate(t[7])],
-        "word string, at int, template int, label string, phrase array<string>, ordered array<string>, need int, span int, opening string",
+        [(word, at, *t[:7]) for t in built for at, word in enumerate(t.prefix)],
+        "word string, at int, template int, label string, phrase boolean, key_words array<string>, ordered array<string>, need int, span int",
     )
-    order = F.array(*[F.lit(w) for w in sorted({w for t in built for w in t[3]}, key=lambda w: (counts.get(w, 0), w))])
+    order = F.array(*[F.lit(w) for w in sorted({w for t in built for w in t.ordered}, key=lambda w: (counts.get(w, 0), w))])
     return (
         rows.select("key", F.array_intersect(order, "known").alias("known"))
         .select("key", "known", F.posexplode("known").alias("place", "word"))
@@ -78,98 +128,82 @@ def candidates(rows: DataFrame, built: list[tuple], counts: dict[str, int]) -> D
     )
 
 
-def wrapped_notices(found: DataFrame) -> DataFrame:
-    """``found`` with ``wrapped``: notices that no single line holds, but a run of words over several lines.
+def located(pairs: DataFrame) -> DataFrame:
+    """``pairs`` of a template and a text with ``runs``: where the text holds the template.
 
-    A run has at most ``SPREAD`` times the words of the template. Of runs that
-    overlap, one that starts with the template's first word counts, then the
-    fullest, then the shortest. Null for phrases.
+    ``seen`` has the text's words that any template uses, with line and place,
+    and ``names`` the same words alone. Around each key phrase (other words may
+    stand in between, but none that a template uses) the run that holds most of
+    the template's words counts; of equals, the last to start. The words of a
+    PHRASES entry must stand next to each other.
     """
-    # Words of lines that hold the notice themselves keep their places, but match nothing.
-    line_words = (
-        "transform(lines, (l, i) -> if(size(array_intersect(ordered, l)) >= need,"
-        " transform(filter(l, w -> w != ''), w -> struct('' as word, i as line)),"
-        " transform(filter(l, w -> w != ''), w -> struct(w as word, i as line))))"
-    )
     steps = {
-        "marks": f"case when phrase is null then filter(transform(flatten({line_words}),"
-        " (x, p) -> struct(x.word as word, x.line as line, p as place)), x -> array_contains(ordered, x.word)) end",
-        "starts": "filter(if(size(marks) >= need, sequence(0, size(marks) - need), array()), a ->"
-        " size(array_distinct(filter(slice(marks, a + 1, span), y -> y.place < marks[a].place + span).word)) >= need)",
-        "runs": "transform(starts, a -> filter(slice(marks, a + 1, span), y -> y.place < marks[a].place + span))",
-        "firsts": "transform(runs, r -> filter(r, (y, j) -> array_position(r.word, y.word) = j + 1))",
-        "spans": "transform(firsts, f -> struct(f[0].word = opening as opens, size(f) as held,"
-        " f[0].place - f[size(f) - 1].place as tight, f[0].place as start, f[size(f) - 1].place as until, f[0].line as line))",
-        "wrapped": "aggregate(spans, cast(array() as array<struct<opens: boolean, held: int, tight: int, start: int, until: int, line: int>>),"
-        " (kept, s) -> case when size(kept) = 0 then array(s) when kept[size(kept) - 1].until < s.start then concat(kept, array(s))"
-        " when struct(s.opens, s.held, s.tight) > struct(kept[size(kept) - 1].opens, kept[size(kept) - 1].held, kept[size(kept) - 1].tight)"
-        " then concat(slice(kept, 1, size(kept) - 1), array(s)) else kept end)",
+        "hits": "filter(if(size(names) >= size(key_words), sequence(0, size(names) - size(key_words)), array()),"
+        " i -> names[i] = key_words[0] and slice(names, i + 1, size(key_words)) = key_words"
+        " and seen[i + size(key_words) - 1].place - seen[i].place < span)",
+        "windows": "transform(hits, i -> struct(seen[i].place as first, seen[i + size(key_words) - 1].place as last,"
+        " filter(slice(seen, greatest(i - span, 0) + 1, 2 * span + size(key_words)), y -> array_contains(ordered, y.word)) as near))",
+        "best": "transform(windows, w -> array_max(transform(filter(w.near, s -> s.place <= w.first and w.last < s.place + span),"
+        " s -> struct(size(array_distinct(filter(w.near, y -> y.place >= s.place and y.place < s.place + span).word)) as held,"
+        " s.place as place, s.line as line))))",
+        "runs": "array_distinct(filter(best, x -> x.held >= need))",
     }
     for name, step in steps.items():
-        found = found.withColumn(name, F.expr(step))
-    return found.drop(*[name for name in steps if name != "wrapped"])
+        pairs = pairs.withColumn(name, F.expr(step))
+    return pairs.drop("hits", "windows", "best")
 
 
-def scan(docs: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """License findings of every row of ``docs``.
+def scan(docs: DataFrame, containment: float = CONTAINMENT, notices: Sequence[Notice] = NOTICES) -> DataFrame:
+    """License findings of every row of ``docs``, for the usual ``notices`` or a caller's own.
 
     Returns doc_id, n_words, n_base, first_word, last_word, base_labels, labels,
     score and ``lines`` (number of the first line, label and containment of each
     notice, which may go on over further lines). A null text has no words.
     Findings depend on id and text only, so repeated rows get equal results. ``score`` is the best containment found, else 0.
     """
-    spark = docs.sparkSession
     source = docs.select(F.col("doc_id"), F.col("text"), text_key().alias("key"))
-    vocabulary = F.array(*[F.lit(w) for w in sorted({w for text, _ in (*PHRASES, *NOTICES) for w in text.split()})])
+    used = sorted({w for text, *_ in (*PHRASES, *notices) for w in text.split()})
     rows = stored(
         source.withColumn("words", license_words(F.col("text"))).select(
-            "doc_id", "key", F.size("words").cast("long").alias("n_words"), F.array_intersect("words", vocabulary).alias("known")
+            "doc_id", "key", F.size("words").cast("long").alias("n_words"), F.array_intersect("words", F.array(*map(F.lit, used))).alias("known")
         ),
         "license-words",
     )
     counts = dict(rows.select(F.explode("known").alias("word")).groupBy("word").count().collect())
-    built = templates(counts, containment)
+    built = templates(counts, containment, notices)
     matched = (
         candidates(rows, built, counts)
-        .where(F.size(F.array_intersect("known", "ordered")) >= F.col("need"))
-        .select("key", "template", "label", "phrase", "ordered", "need", "span", "opening")
+        .where((F.size(F.array_intersect("known", "ordered")) >= F.col("need")) & (F.size(F.array_except("key_words", "known")) == 0))
+        .select("key", "template", "label", "phrase", "key_words", "ordered", "need", "span")
         .distinct()
     )
-    prefixes = F.array(*[F.lit(w) for w in sorted({w for t in built for w in t[7]})])
-    lines = F.transform(F.split(F.lower(F.col("text")), "\n", -1), lambda line: F.split(line, BETWEEN))
+    lines = F.transform(
+        F.split(F.lower(F.col("text")), "\n", -1),
+        lambda line, at: F.transform(F.filter(F.split(line, BETWEEN), lambda w: w != ""), lambda w: F.struct(w.alias("word"), at.alias("line"))),
+    )
+    placed = F.transform(F.flatten(lines), lambda x, at: F.struct(x["word"].alias("word"), x["line"].alias("line"), at.alias("place")))
     texts = (
-        source.withColumn("words", license_words(F.col("text")))
-        .where(F.arrays_overlap("words", prefixes))
-        .select("key", "words", lines.alias("lines"))
+        source.join(matched.select("key").distinct(), "key", "left_semi")
+        .select("key", F.filter(placed, lambda x: x["word"].isin(used)).alias("seen"))
         .dropDuplicates(["key"])
+        .withColumn("names", F.col("seen.word"))
     )
-    places = F.expr(
-        "if(phrase is null, array(), filter(sequence(0, size(words) - size(phrase)), i -> slice(words, i + 1, size(phrase)) = phrase))"
-    )
-    notices = F.expr(
-        "if(phrase is null, filter(transform(lines, (l, i) -> struct(i as line, size(array_intersect(ordered, l)) as held)),"
-        " x -> x.held >= need), array())"
-    )
-    located = (
-        wrapped_notices(matched.join(texts, "key"))
-        .select("key", "label", "phrase", "ordered", places.alias("places"), notices.alias("notices"), "wrapped")
-        .withColumn("held", F.expr("concat(notices, transform(coalesce(wrapped, array()), x -> struct(x.line as line, x.held as held)))"))
-        .withColumn("lines", F.expr("transform(held, x -> struct(x.line as line, label as label, x.held / size(ordered) as containment))"))
-        .select("key", "label", "phrase", "places", "lines")
-    )
-    phrase = F.col("phrase").isNotNull() & (F.size("places") > 0)
+    places = F.when(F.col("phrase"), F.col("runs.place")).otherwise(F.array().cast("array<int>"))
+    notes = F.expr("if(phrase, array(), transform(runs, x -> struct(x.line as line, label as label, x.held / size(ordered) as containment)))")
     found = (
-        located.groupBy("key")
+        located(matched.join(texts, "key"))
+        .where(F.size("runs") > 0)
+        .select("key", "label", "phrase", places.alias("places"), notes.alias("lines"))
+        .groupBy("key")
         .agg(
             F.sum(F.size("places")).cast("long").alias("n_base"),
             F.min(F.array_min("places")).cast("long").alias("first_word"),
             F.max(F.array_max("places")).cast("long").alias("last_word"),
-            F.array_join(F.array_sort(F.collect_set(F.when(phrase, F.col("label")))), ",").alias("base_labels"),
-            F.array_join(F.array_sort(F.collect_set(F.when(phrase | (F.size("lines") > 0), F.col("label")))), ",").alias("labels"),
-            F.max(F.when(phrase, F.lit(1.0)).otherwise(F.array_max(F.col("lines.containment")))).alias("score"),
-            F.array_sort(F.flatten(F.collect_list("lines"))).alias("lines"),
+            F.array_join(F.array_sort(F.collect_set(F.when(F.col("phrase"), F.col("label")))), ",").alias("base_labels"),
+            F.array_join(F.array_sort(F.collect_set("label")), ",").alias("labels"),
+            F.max(F.when(F.col("phrase"), F.lit(1.0)).otherwise(F.array_max("lines.containment"))).alias("score"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("lines")))).alias("lines"),
         )
-        .where("labels != ''")
     )
     return rows.join(found, "key", "left").select(
         "doc_id",

@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripspark.llm.common import read_documents, stored, text_key
+from tripspark.llm.common import likely_among, read_documents, stored, text_key
 
 #: Everything but digits, lower-case letters and characters beyond ASCII separates words.
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -183,7 +183,7 @@ def scan(docs: DataFrame, containment: float = CONTAINMENT, notices: Sequence[No
     )
     placed = F.transform(F.flatten(lines), lambda x, at: F.struct(x["word"].alias("word"), x["line"].alias("line"), at.alias("place")))
     texts = (
-        source.join(matched.select("key").distinct(), "key", "left_semi")
+        likely_among(source, matched.select("key").distinct(), "key")
         .select("key", F.filter(placed, lambda x: x["word"].isin(used)).alias("seen"))
         .dropDuplicates(["key"])
         .withColumn("names", F.col("seen.word"))

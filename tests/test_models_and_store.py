@@ -1,7 +1,10 @@
 """Model fits against exact solutions, saved bundles, publication and the gate."""
 
 import numpy as np
+import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -31,7 +34,8 @@ def test_least_squares_equals_numpy(spark):
     assert np.max(np.abs(ours - design @ coef)) < 1e-6 * (y.max() - y.min())
 
 
-def test_logistic_reaches_the_penalised_optimum(spark):
+@pytest.mark.parametrize("newton", [True, False])
+def test_logistic_reaches_the_penalised_optimum(spark, newton):
     rng = np.random.default_rng(7)
     n = 300
     x = rng.normal(size=(n, 2))
@@ -42,7 +46,7 @@ def test_logistic_reaches_the_penalised_optimum(spark):
 
     idx = StringIndexer(inputCol="g", outputCol="label_index", stringOrderType="alphabetAsc").fit(df)
     data = idx.transform(PP.encoder(spec).transform(df))
-    model = M.logistic_classifier(n).fit(data)
+    model = M.fit_logistic(data, 3, n) if newton else M.logistic_classifier(n).fit(data)
     out = model.transform(data).select(vector_to_array("probability").alias("p"), "label_index", vector_to_array("features").alias("f")).collect()
     P = np.array([r["p"] for r in out])
     Y = np.eye(3)[[int(r["label_index"]) for r in out]]
@@ -53,6 +57,25 @@ def test_logistic_reaches_the_penalised_optimum(spark):
     assert np.max(np.abs((P - Y).sum(axis=0))) < 1e-3  # unpenalised intercepts
 
 
+def test_newton_steps_settle_on_separable_and_lopsided_classes(spark, scratch):
+    """Nearly constant features, far outliers and a class of one row; the model survives saving."""
+    rows = [(i % 2, float(i % 2) * 50, 1e-9 * i, 1e4 if i == 7 else 0.0) for i in range(400)] + [(2, 25.0, 0.0, 0.0)]
+    data = spark.createDataFrame(rows, "label_index long, a double, b double, c double").repartition(5)
+    data = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(data)
+    steps = M.newton_logistic(data.select(F.array("a", "b", "c").alias("x"), F.col("label_index").alias("y")), 3, 3, len(rows))
+    model = M.softmax_model(spark, steps)
+    x = np.array([r[1:] + (1.0,) for r in rows])
+    z = x @ steps.T
+    p = np.exp(z - z.max(axis=1, keepdims=True))
+    p /= p.sum(axis=1, keepdims=True)
+    gradient = (p - np.eye(3)[[r[0] for r in rows]]).T @ x + np.column_stack([steps[:, :3], np.zeros(3)])
+    assert np.abs(gradient).max() < 1e-3
+    model.save(f"{scratch}/softmax")
+    loaded = LogisticRegressionModel.load(f"{scratch}/softmax")
+    got = [r.p for r in loaded.transform(data).orderBy("a", "b", "c").select(vector_to_array("probability").alias("p")).collect()]
+    assert np.allclose(got, p[sorted(range(len(rows)), key=lambda i: rows[i][1:])], atol=1e-9)
+
+
 def test_bundle_round_trip_and_publication(spark, scratch):
     df, *_ = _design(spark, 200)
     spec = PP.fit_spec(df, ["c"], ["x"])

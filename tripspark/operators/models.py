@@ -1,6 +1,8 @@
 """Candidate models for flight price and traveller gender.
 
-The gender classifiers are MLlib estimators; price trees are in ``trees``. Ordinary least
+The gender forest is an MLlib estimator; price trees are in ``trees``. Logistic
+regression takes Newton steps from gradients and Hessians added up over the
+partitions, and becomes an MLlib model. Ordinary least
 squares is solved from its sufficient statistics: every partition folds its
 rows into n, sums and a d x d cross-product matrix with NumPy (Arrow batches),
 Spark adds the partials, and the driver solves one small d x d system. That is
@@ -11,14 +13,19 @@ least-squares solver gives.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import DenseMatrix, MatrixUDT, Vectors, VectorUDT
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tripspark.session import run_folder
 
 SEED = 42
 
@@ -108,6 +115,109 @@ def logistic_classifier(n_train: int, label: str = "label_index", max_iter: int
     )
 
 
+# Newton steps solve a system with one unknown per class and feature; wider designs are left to L-BFGS.
+NEWTON_UNKNOWNS = 1500
+
+
+def log_loss_derivatives(rows: DataFrame, theta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """(summed log-loss, gradient, Hessian) of softmax regression over ``rows`` (x array, y class number).
+
+    ``theta`` has a row per class: the weights, then the intercept.
+    """
+    classes, width = theta.shape
+
+    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        loss, gradient, hessian = 0.0, np.zeros((classes, width)), np.zeros((classes, width, classes, width))
+        for b in batches:
+            if b.empty:
+                continue
+            x = np.column_stack([np.stack(b["x"].to_numpy()), np.ones(len(b))])
+            at = np.arange(len(b)), b["y"].to_numpy(dtype=np.int64)
+            z = x @ theta.T
+            z -= z.max(axis=1, keepdims=True)
+            p = np.exp(z)
+            total = p.sum(axis=1)
+            p /= total[:, None]
+            loss += float((np.log(total) - z[at]).sum())
+            for i in range(classes):
+                for j in range(classes):
+                    hessian[i, :, j] += (x * (p[:, i] * ((i == j) - p[:, j]))[:, None]).T @ x
+            p[at] -= 1
+            gradient += p.T @ x
+        flat = np.concatenate([[loss], gradient.ravel(), hessian.ravel()])
+        yield pd.DataFrame({"pos": np.arange(len(flat)), "v": flat})
+
+    summed = rows.mapInPandas(partials, "pos long, v double").groupBy("pos").agg(F.sum("v").alias("v")).toPandas()
+    flat = summed.sort_values("pos")["v"].to_numpy()
+    n = classes * width
+    return float(flat[0]), flat[1 : n + 1].reshape(classes, width), flat[n + 1 :].reshape(n, n)
+
+
+def newton_logistic(rows: DataFrame, classes: int, width: int, n: int, most_steps: int = 100) -> np.ndarray:
+    """Weights and intercepts minimising summed log-loss + 0.5·||w||² over ``n`` rows; a step that does not help is halved."""
+    theta = np.zeros((classes, width + 1))
+    penalty = np.ones_like(theta)
+    penalty[:, -1] = 0.0
+    # Adding one number to all intercepts changes no probability: their sum is held at zero.
+    level = np.kron(np.ones((classes, classes)), np.diag(1.0 - penalty[0])) + np.diag(penalty.ravel())
+
+    def at(point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        loss, gradient, hessian = log_loss_derivatives(rows, point)
+        return loss + 0.5 * float((penalty * point**2).sum()), gradient + penalty * point, hessian + level
+
+    value, gradient, hessian = at(theta)
+    for _ in range(most_steps):
+        if np.abs(gradient).max() <= 1e-6 + 1e-12 * n:
+            break
+        step = np.linalg.solve(hessian, gradient.ravel()).reshape(theta.shape)
+        gain = float((gradient * step).sum())
+        share = 1.0
+        while True:
+            tried = at(theta - share * step)
+            if tried[0] <= value - 1e-4 * share * gain + 1e-12 * abs(value) or share < 1e-6:
+                break
+            share /= 2
+        theta = theta - share * step
+        value, gradient, hessian = tried
+    return theta
+
+
+def softmax_model(spark: SparkSession, theta: np.ndarray) -> LogisticRegressionModel:
+    """``theta`` (a row per class: weights, then intercept) as a fitted MLlib model, stored in the work folder."""
+    classes, width = theta.shape[0], theta.shape[1] - 1
+    path = run_folder(spark, "logistic-models")
+    schema = T.StructType(
+        [
+            T.StructField("numClasses", T.IntegerType(), False),
+            T.StructField("numFeatures", T.IntegerType(), False),
+            T.StructField("interceptVector", VectorUDT()),
+            T.StructField("coefficientMatrix", MatrixUDT()),
+            T.StructField("isMultinomial", T.BooleanType(), False),
+        ]
+    )
+    weights = DenseMatrix(classes, width, theta[:, :-1].ravel(order="F").tolist())
+    spark.createDataFrame([(classes, width, Vectors.dense(theta[:, -1]), weights, True)], schema).coalesce(1).write.parquet(f"{path}/data")
+    header = {
+        "class": "org.apache.spark.ml.classification.LogisticRegressionModel",
+        "timestamp": 0,
+        "sparkVersion": spark.version,
+        "uid": "LogisticRegression_newton",
+        "paramMap": {"family": "multinomial"},
+        "defaultParamMap": {},
+    }
+    spark.createDataFrame([(json.dumps(header),)], "value string").coalesce(1).write.text(f"{path}/metadata")
+    return LogisticRegressionModel.load(path)
+
+
+def fit_logistic(train: DataFrame, classes: int, n_train: int, features: str = "features", label: str = "label_index") -> LogisticRegressionModel:
+    """Multinomial logistic regression at the optimum that ``logistic_classifier`` describes, in about ten passes."""
+    rows = train.select(vector_to_array(features).alias("x"), F.col(label).cast("long").alias("y"))
+    first = rows.select(F.size("x").alias("width")).first()
+    if first is None or classes * (first["width"] + 1) > NEWTON_UNKNOWNS:
+        return logistic_classifier(n_train, label).fit(train)
+    return softmax_model(train.sparkSession, newton_logistic(rows, classes, first["width"], n_train))
+
+
 def forest_classifier(label: str = "label_index", trees: int = 300, depth: int = 8) -> RandomForestClassifier:
     """Random forest classification: Gini impurity, square-root feature sampling."""
     return RandomForestClassifier(

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripspark.operators.scoring import score_flights, score_requests
+from tripspark.operators.features import with_travel_date
+from tripspark.operators.scoring import field_importance, score_flights, score_requests
 from tripspark.plans.price_model import published_price_model
 from tripspark.session import run_folder
 from tripspark.sources.requests import parse_requests, request_missing_fields as missing
@@ -40,3 +41,9 @@ def score_flight_requests(spark: SparkSession, data_dir: str, out: str | None =
     out = out or run_folder(spark, "scores/requests")
     scored.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
+
+
+def explain_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which request fields the published price model relies on, most important first."""
+    model, meta = published_price_model(spark, data_dir)
+    return field_importance(model, meta, with_travel_date(read_table(spark, data_dir, "flights")))

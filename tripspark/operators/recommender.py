@@ -20,17 +20,20 @@ huge number of stays contributes at most one row per catalogue place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripspark.functions import parse_travel_date, round_half_up
-from tripspark.operators.sizing import broadcast_if_small
+from tripspark.operators.price_list import nearest_places
+from tripspark.operators.sizing import BROADCAST_MAX_ROWS, broadcast_if_small
 from tripspark.session import ensure_checkpoint_dir
 
 COLLAB_WEIGHT = 0.7
 AFFINITY_WEIGHT = 0.3
 # Added to the user-price denominator only, as in the scoring rule above.
 USER_PRICE_EPSILON = 1e-9
+# Places of one user that meet each other in one task.
+PLACES_PER_BLOCK = 1000
 
 
 def interactions(hotels: DataFrame, user_col: str = "userCode", place_col: str = "place") -> DataFrame:
@@ -98,20 +101,46 @@ def place_catalogue(hotels: DataFrame) -> DataFrame:
     )
 
 
-def shared_similarity(inter: DataFrame) -> DataFrame:
-    """(place, other, similarity) for every ordered pair of places that some user visited both of.
+def visit_pairs(inter: DataFrame, block: int = PLACES_PER_BLOCK) -> DataFrame:
+    """(place, other, product): per user and two places they stayed at, place < other, the product of their stays.
 
-    Co-stay dot products come from a self-join of the per-user stay counts on
-    user, restricted to place < other and mirrored afterwards, so each user
-    contributes one row per pair of places they visited. All other pairs have
-    similarity 0, so rankings need only these.
+    A user's places are cut into blocks of about ``block`` places, and every two
+    blocks meet under a key of their own. So the pairs of one user who stayed
+    almost everywhere are spread over many tasks, each with at most about
+    ``block`` squared of them.
     """
-    a, b = inter.alias("a"), inter.alias("b")
-    dots = (
-        a.join(b, (F.col("a.userCode") == F.col("b.userCode")) & (F.col("a.place") < F.col("b.place")))
-        .groupBy(F.col("a.place").alias("place"), F.col("b.place").alias("other"))
-        .agg(F.sum(F.col("a.stays") * F.col("b.stays")).alias("dot"))
+    per_user = Window.partitionBy("userCode")
+    blocks = F.ceil(F.count(F.lit(1)).over(per_user) / F.lit(block)).cast("int")
+    cut = inter.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("place"), F.col("blocks")).cast("int"))
+    # A row is the first of a pair of blocks (own, k) for k >= own, and the second of (k, own) for k <= own.
+    first = cut.select(
+        "userCode", F.col("own").alias("i"), F.explode(F.sequence("own", F.col("blocks") - 1)).alias("j"), "place", "stays"
+    )
+    second = cut.select(
+        "userCode",
+        F.explode(F.sequence(F.lit(0), "own")).alias("i"),
+        F.col("own").alias("j"),
+        F.col("place").alias("other"),
+        F.col("stays").alias("other_stays"),
+    )
+    return (
+        first.join(second, ["userCode", "i", "j"])
+        .where((F.col("i") < F.col("j")) | (F.col("place") < F.col("other")))
+        .select(
+            F.least("place", "other").alias("place"),
+            F.greatest("place", "other").alias("other"),
+            (F.col("stays") * F.col("other_stays")).alias("product"),
+        )
     )
+
+
+def shared_similarity(inter: DataFrame, block: int = PLACES_PER_BLOCK) -> DataFrame:
+    """(place, other, similarity) for every ordered pair of places that some user visited both of.
+
+    Co-stay dot products are summed over ``visit_pairs`` and mirrored
+    afterwards. All other pairs have similarity 0, so rankings need only these.
+    """
+    dots = visit_pairs(inter, block).groupBy("place", "other").agg(F.sum("product").alias("dot"))
     dots = dots.unionByName(dots.select(F.col("other").alias("place"), F.col("place").alias("other"), "dot"))
     norms = inter.groupBy("place").agg(
         F.sqrt(F.sum((F.col("stays") * F.col("stays")).cast("double"))).alias("norm")
@@ -212,12 +241,8 @@ def collaborative_scores(inter: DataFrame, similarity: DataFrame, candidates: Da
     )
 
 
-def price_affinity(candidates: DataFrame, user_prices: DataFrame, scaled_prices: DataFrame) -> DataFrame:
-    """Candidates plus x and affinity: closeness of a place's price level to the user's.
-
-    Every candidate column is kept, so the affinity can be added to already
-    scored candidates without a second join on (user, place).
-    """
+def with_price_level(df: DataFrame, user_prices: DataFrame, scaled_prices: DataFrame) -> DataFrame:
+    """``df`` (with userCode) plus x, the user's mean price on the scale of the places; null without a price."""
     bounds = F.broadcast(price_bounds(scaled_prices))
     x = F.least(
         F.lit(1.0),
@@ -226,18 +251,28 @@ def price_affinity(candidates: DataFrame, user_prices: DataFrame, scaled_prices:
             (F.col("user_price") - F.col("lo")) / (F.col("hi") - F.col("lo") + F.lit(USER_PRICE_EPSILON)),
         ),
     )
-    x = F.when(F.col("user_price").isNotNull(), x)
+    return (
+        df.join(user_prices.select("userCode", F.col("avg_price").alias("user_price")), "userCode", "left")
+        .crossJoin(bounds)
+        .select(*df.columns, F.when(F.col("user_price").isNotNull(), x).alias("x"))
+    )
+
+
+def _affinity() -> Column:
+    return F.coalesce(F.lit(1.0) - F.abs(F.col("x") - F.col("scaled")), F.lit(0.0))
+
+
+def price_affinity(candidates: DataFrame, user_prices: DataFrame, scaled_prices: DataFrame) -> DataFrame:
+    """Candidates plus x and affinity: closeness of a place's price level to the user's.
+
+    Every candidate column is kept, so the affinity can be added to already
+    scored candidates without a second join on (user, place).
+    """
     scaled = broadcast_if_small(scaled_prices.select("place", "scaled"))
     return (
-        candidates.join(user_prices.withColumnRenamed("avg_price", "user_price"), "userCode", "left")
+        with_price_level(candidates, user_prices, scaled_prices)
         .join(scaled, "place", "left")
-        .crossJoin(bounds)
-        .withColumn("x", x)
-        .select(
-            *candidates.columns,
-            "x",
-            F.coalesce(F.lit(1.0) - F.abs(F.col("x") - F.col("scaled")), F.lit(0.0)).alias("affinity"),
-        )
+        .select(*candidates.columns, "x", _affinity().alias("affinity"))
     )
 
 
@@ -285,6 +320,69 @@ def rank_places(
     return scored.select("userCode", "place", "score", F.row_number().over(order).cast("int").alias("rank"))
 
 
+def top_places(
+    inter: DataFrame,
+    similarity: DataFrame,
+    user_prices: DataFrame,
+    scaled_prices: DataFrame,
+    top_n: int = 3,
+    weights: tuple[float, float] = (COLLAB_WEIGHT, AFFINITY_WEIGHT),
+    codes: DataFrame | None = None,
+    max_places: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """The first ``top_n`` rows per user of ``rank_places``, without scoring every place for every user.
+
+    Only two kinds of places can be among them: those that share a visitor with
+    a place the user visited, and of all others, which score by price alone, the
+    ``top_n`` nearest to the user's price level. The latter come from a list of
+    places sorted by price that every task holds. A catalogue of more than
+    ``max_places`` is too large for that, and every place is ranked instead.
+    """
+    listed = catalogue(inter).join(scaled_prices.select("place", "scaled"), "place", "left")
+    prices = [(r["place"], r["scaled"]) for r in listed.limit(max_places + 1).collect()]
+    if len(prices) > max_places:
+        ranked = rank_places(inter, similarity, user_prices, scaled_prices, weights, codes)
+        return ranked.where(F.col("rank") <= top_n)
+    chosen = inter if codes is None else inter.join(codes.select("userCode").distinct(), "userCode", "left_semi")
+    # Each place also leads to itself, without a similarity: that marks what the user has visited.
+    links = similarity.where(F.col("similarity") > 0).select(F.col("other").alias("from_place"), "place", "similarity")
+    links = links.unionByName(
+        catalogue(inter).select(F.col("place").alias("from_place"), "place", F.lit(None).cast("double").alias("similarity"))
+    )
+    if len(prices) ** 2 <= max_places:
+        links = F.broadcast(links)
+    # One shuffle by user serves all steps below.
+    reached = (
+        chosen.select("userCode", F.col("place").alias("from_place"), "stays")
+        .repartition("userCode")
+        .join(links, "from_place")
+        .groupBy("userCode", "place")
+        .agg(
+            F.sum(F.col("stays") * F.col("similarity")).alias("raw"),
+            (F.count_if(F.col("similarity").isNull()) > 0).alias("visited"),
+        )
+    )
+    new = ~F.col("visited")
+    per_user = reached.groupBy("userCode").agg(
+        F.collect_list("place").alias("seen"),
+        F.collect_list(F.when(new, F.struct("place", "raw"))).alias("linked"),
+        F.max(F.when(new, F.col("raw"))).alias("best"),
+    )
+    w_collab, w_affinity = weights
+    nearest = nearest_places(prices, top_n, w_affinity)(F.col("x"), F.col("seen"))
+    others = F.transform(nearest, lambda place: F.struct(place.alias("place"), F.lit(0.0).alias("raw")))
+    collab = F.when(F.col("best") > 0, F.col("raw") / F.col("best")).otherwise(F.lit(0.0))
+    order = Window.partitionBy("userCode").orderBy(round_half_up("score", 6).desc(), F.col("place").asc())
+    return (
+        with_price_level(per_user, user_prices, scaled_prices)
+        .select("userCode", "x", "best", F.inline(F.concat("linked", others)))
+        .join(F.broadcast(scaled_prices.select("place", "scaled")), "place", "left")
+        .select("userCode", "place", (F.lit(w_collab) * collab + F.lit(w_affinity) * _affinity()).alias("score"))
+        .withColumn("rank", F.row_number().over(order).cast("int"))
+        .where(F.col("rank") <= top_n)
+    )
+
+
 def recommend(
     users: DataFrame,
     hotels: DataFrame,
@@ -324,10 +422,8 @@ def recommend_from_tables(
     weights: tuple[float, float] = (COLLAB_WEIGHT, AFFINITY_WEIGHT),
 ) -> DataFrame:
     """``recommend`` over already built recommender tables (fresh or stored)."""
-    warm = (
-        rank_places(inter, similarity, user_prices, scaled_prices, weights)
-        .where(F.col("rank") <= top_n)
-        .select("userCode", "rank", "place", "score", F.lit("collaborative").alias("source"))
+    warm = top_places(inter, similarity, user_prices, scaled_prices, top_n, weights).select(
+        "userCode", "rank", "place", "score", F.lit("collaborative").alias("source")
     )
     cold = cold_start_places(users, inter, top_n).select(
         "userCode", "rank", "place", F.lit(None).cast("double").alias("score"), F.lit("popular").alias("source")
@@ -348,9 +444,8 @@ def recommend_for(codes: DataFrame, hotels: DataFrame, top_n: int = 3) -> DataFr
     codes = codes.where(F.col("userCode").isNotNull()).select("userCode").distinct()
     inputs = RecommenderInputs(hotels)
     inter = inputs.interactions
-    warm = rank_places(
-        inter, shared_similarity(inter), inputs.user_prices, place_price_scaled(inputs.place_prices), codes=codes
-    ).where(F.col("rank") <= top_n)
+    scaled = place_price_scaled(inputs.place_prices)
+    warm = top_places(inter, shared_similarity(inter), inputs.user_prices, scaled, top_n, codes=codes)
     cold = cold_start_places(codes.withColumnRenamed("userCode", "code"), inter, top_n)
     columns = ["userCode", "rank", "place"]
     lists = (

@@ -1,10 +1,12 @@
-"""Persisted artefacts: versioned folders with an append-only publication log.
+"""Persisted artefacts: versioned folders with a log of numbered publications.
 
 A job writes everything for a new version under ``<root>/versions/<version>``
-and only then appends one row to ``<root>/published``. Readers resolve the
-latest row of that log, so a stopped or failed job can leave an unfinished
-version folder behind but never a published one. Nothing is overwritten in
-place, which keeps earlier versions readable.
+and only then adds one file to ``<root>/published``, named by the next free
+number. A number can be taken once, so publishers at work at the same time get
+one clear order, whatever their clocks say. Readers take the file with the
+highest number, so a stopped or failed job can leave an unfinished version
+folder behind but never a published one. Nothing is overwritten in place, which
+keeps earlier versions readable.
 """
 
 from __future__ import annotations
@@ -12,13 +14,14 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import uuid
+from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripspark.operators import recommender as R
-from tripspark.sources.tables import read_if_written
 
 PUBLISHED = "published"
 VERSIONS = "versions"
@@ -33,21 +36,65 @@ def version_path(root: str, version: str) -> str:
     return f"{root.rstrip('/')}/{VERSIONS}/{version}"
 
 
-def publish_version(spark: SparkSession, root: str, version: str) -> None:
-    """Append ``version`` to the publication log (the last appended row wins)."""
-    row = [(version, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))]
-    log = spark.createDataFrame(row, "version string, published_at timestamp")
-    log.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{PUBLISHED}")
+def publish_version(spark: SparkSession, root: str, version: str) -> int:
+    """Make ``version`` the published one; return its number in the order of publications."""
+    number = _last_number(spark, root) + 1
+    while not _create_once(spark, f"{root.rstrip('/')}/{PUBLISHED}/{number:012d}", version):
+        number += 1
+    return number
+
+
+def _create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a new file; False, without touching it, where the file exists."""
+    jvm = spark._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.getUri().getScheme() == "file":
+        # Hadoop's local file system looks first and creates then; the operating system does both at once.
+        local = Path(target.toUri().getPath())
+        local.parent.mkdir(parents=True, exist_ok=True)
+        try:
+            with local.open("x", encoding="utf-8") as out:
+                out.write(text)
+        except FileExistsError:
+            return False
+        return True
+    try:
+        out = fs.create(target, False)
+    except Py4JJavaError:
+        if fs.exists(target):
+            return False
+        raise
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    return True
+
+
+def _publications(spark: SparkSession, root: str) -> list[str]:
+    """Paths of the publication files, oldest first."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{PUBLISHED}")
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    paths = [status.getPath() for status in fs.listStatus(folder)]
+    return [path.toString() for path in sorted(paths, key=lambda p: p.getName()) if path.getName().isdigit()]
+
+
+def _last_number(spark: SparkSession, root: str) -> int:
+    taken = _publications(spark, root)
+    return int(taken[-1].rsplit("/", 1)[1]) if taken else 0
 
 
 def published_version(spark: SparkSession, root: str) -> str | None:
-    """The most recently published version under ``root``, or None."""
-    path = f"{root.rstrip('/')}/{PUBLISHED}"
-    log = read_if_written(spark, path)
-    if log is None:
-        return None
-    latest = log.orderBy(F.col("published_at").desc(), F.col("version").desc()).limit(1).collect()
-    return latest[0]["version"] if latest else None
+    """The most recently published version under ``root``, or None.
+
+    A file still empty belongs to a publisher that has not finished, or never will; the one before it counts.
+    """
+    for path in reversed(_publications(spark, root)):
+        text = spark.read.text(path, wholetext=True).first()
+        if text is not None and text[0]:
+            return text[0]
+    return None
 
 
 RECOMMENDER_TABLES = ["interactions", "similarity", "place_prices", "user_prices", "scaled_prices", "catalogue"]

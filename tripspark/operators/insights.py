@@ -34,8 +34,8 @@ def destination_options(flights: DataFrame) -> DataFrame:
     return pairs.withColumn("position", pos)
 
 
-def lookup_users(users: DataFrame, codes: DataFrame) -> DataFrame:
-    """(code, name, company, age) for the listed codes present in ``users``.
+def lookup_users(users: DataFrame, codes: DataFrame | None = None) -> DataFrame:
+    """(code, name, company, age) for the listed codes (all without a list) present in ``users``.
 
     A repeated code resolves to its first row by (name, company, age) with
     nulls last. The pick is an aggregate (min of a sort key), so a code with
@@ -49,10 +49,10 @@ def lookup_users(users: DataFrame, codes: DataFrame) -> DataFrame:
         F.col("age").isNull().alias("a0"),
         F.col("age").alias("a1"),
     )
-    wanted = codes.select(F.col(codes.columns[0]).alias("code")).distinct()
+    if codes is not None:
+        users = users.join(codes.select(F.col(codes.columns[0]).alias("code")).distinct(), "code", "left_semi")
     return (
-        users.join(wanted, "code", "left_semi")
-        .groupBy("code")
+        users.groupBy("code")
         .agg(F.min(key).alias("k"))
         .select("code", F.col("k.n1").alias("name"), F.col("k.c1").alias("company"), F.col("k.a1").alias("age"))
     )

@@ -61,6 +61,17 @@ def grams(text):
     return frozenset(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
 
 
+def test_long_near_copies_are_compared_in_smaller_blocks(spark, monkeypatch):
+    """Texts made up for the test: one group of long near copies, cut by n-grams into many blocks."""
+    words = [f"w{i}" for i in range(3000)]
+    rows = [(i, " ".join([*words[:-1], f"end{i}"])) for i in range(40)] + [(90, "w1 w2"), (91, None), (92, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = Counter(tuple(r) for r in near.near_duplicates(docs).select("doc_id", "class_id", "n_links").collect())
+    monkeypatch.setattr(near, "BLOCK_GRAMS", 10_000)
+    cut = Counter(tuple(r) for r in near.near_duplicates(docs).select("doc_id", "class_id", "n_links").collect())
+    assert cut == whole and cut[(7, 0, 39)] == 1 and cut[(90, 90, 0)] == 1
+
+
 @TABLES
 def test_near_duplicate_links(table, request):
     docs = request.getfixturevalue(table)

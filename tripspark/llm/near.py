@@ -25,6 +25,8 @@ TREES, DEPTH, RECALL = 16, 8, 0.999
 
 #: Texts with a common band value that are compared at once; larger groups are cut into blocks of about this size.
 BLOCK = 512
+#: Word n-grams that a block of them may hold on average, so that long texts are compared in smaller blocks.
+BLOCK_GRAMS = 2_000_000
 
 
 def prefix_length(threshold: float, trees: int = TREES, depth: int = DEPTH, recall: float = RECALL) -> int:
@@ -146,13 +148,15 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, threshold: float = THRE
             "text_key": batch.column("text_key"),
             "node": pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
             "trees": pa.array([trie_keys(s, multipliers) if len(s) else [] for s in sets], pa.list_(pa.int64())),
+            "size": pa.array([len(s) for s in sets], pa.int64()),
         }
 
     source = docs.select(F.col("doc_id").cast("long"), F.unhex(text_key()).alias("text_key"), "text")
-    rows = stored(map_arrow(source, prints, "doc_id long, text_key binary, node binary, trees array<long>"), "near-prints")
+    schema = "doc_id long, text_key binary, node binary, trees array<long>, size long"
+    rows = stored(map_arrow(source, prints, schema), "near-prints")
     nodes = stored(
         rows.groupBy("node").agg(
-            F.min("doc_id").alias("copy_id"), F.min("text_key").alias("text_key"), F.count("*").alias("copies"), F.first("trees").alias("trees")
+            F.min("doc_id").alias("copy_id"), F.min("text_key").alias("text_key"), F.count("*").alias("copies"), F.first("trees").alias("trees"), F.first("size").alias("size")
         ),
         "near-nodes",
     )
@@ -173,17 +177,22 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, threshold: float = THRE
 
 def _links(source: DataFrame, nodes: DataFrame, width: int, threshold: float) -> DataFrame:
     """(node, other, links): per cell and text, the rows it links to there and one text to join it with."""
-    entries = nodes.select("node", F.posexplode("trees").alias("tree", "key"))
+    entries = nodes.select("node", "size", F.posexplode("trees").alias("tree", "key"))
     # A band value with the same texts as one of an earlier band has no new pairs.
     tries = (
         entries.groupBy("tree", "key")
-        .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))
+        .agg(
+            F.count("*").alias("n"),
+            F.sum("size").alias("size"),
+            F.bit_xor(F.xxhash64("node")).alias("x"),
+            F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"),
+        )
         .where("n > 1")
-        .groupBy("n", "x", "y")
+        .groupBy("n", "size", "x", "y")
         .agg(F.min(F.struct("tree", "key")).alias("trie"))
-        .select("n", "trie.*")
+        .select(F.greatest(F.ceil(F.col("n") / BLOCK), F.ceil(F.col("size") / BLOCK_GRAMS)).cast("int").alias("blocks"), "trie.*")
     )
-    members = stored(entries.join(tries, ["tree", "key"]), "near-members")
+    members = stored(entries.drop("size").join(tries, ["tree", "key"]), "near-members")
     wanted = members.select("node").distinct().join(nodes, "node")
     hashes = WordHashes()
 
@@ -193,10 +202,8 @@ def _links(source: DataFrame, nodes: DataFrame, width: int, threshold: float) ->
 
     texts = likely_among(source.select("text_key", "text"), wanted, "text_key")
     sets = map_arrow(texts, grams, "text_key binary, grams binary")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     cells = (
         members.join(wanted, "node")
-        .withColumn("blocks", blocks)
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
         .join(sets, "text_key")
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

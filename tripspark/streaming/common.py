@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,29 @@ def write_batch_partition(df: DataFrame, out: str, batch_id: int, partition_by:
     )
 
 
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for the time of a query's start, which copies them."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def start(
     df: DataFrame,
     sink: Callable[[DataFrame, int], None],
@@ -37,18 +61,23 @@ def start(
     output_mode: str = "append",
     available_now: bool = True,
     processing_time: str | None = None,
+    disk_state: bool = False,
 ) -> StreamingQuery:
     """Start ``df`` into a ``foreachBatch`` sink with a checkpoint.
 
     ``available_now`` processes everything present and stops (batch-style
     runs and tests); otherwise the query keeps running on ``processing_time``.
+    ``disk_state`` keeps the state of a new query in RocksDB on the executors'
+    disks, with only the changes of each batch written to the checkpoint, for
+    state that grows without end. A restarted query keeps the store it began with.
     """
     writer = df.writeStream.foreachBatch(sink).outputMode(output_mode).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with _settings(df.sparkSession, DISK_STATE if disk_state else {}):
+        return writer.start()
 
 
 def latest_batch(spark: SparkSession, out: str) -> DataFrame:

@@ -98,3 +98,25 @@ def test_forest_predictions_stay_within_the_labels(table, spec):
 def test_no_rows_is_an_error(table, spec):
     with pytest.raises(ValueError, match="no training rows"):
         T.fit_forest(table.limit(0), spec, "y", trees=2, depth=2, seed=1)
+
+
+def test_passes_do_not_grow_with_trees_and_levels(spark):
+    """Many rows of few different features: trees are grown from their sums, not by a pass over the rows per level."""
+    rows = spark.range(120_000).selectExpr("string(id % 3) c", "double(id % 11) x", "id % 7 z", "double(id % 11 + id % 5) y")
+    spec = PP.fit_spec(rows, ["c"], ["x", "z"])
+    bins = T.find_bins(rows, spec, "y")
+    spark.sparkContext.setJobGroup("boosted trees", "counts its jobs")
+    try:
+        trees = T.boost(T.blocks(rows, bins, "y"), T.Boosting(bins, 50, 4, 0.3, 0.9, 5))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(trees) == 50 and all(0 < t["n"][0] < 120_000 for t in trees)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("boosted trees")) <= 5
+
+
+def test_cells_hold_every_row(spark, table, spec):
+    bins = T.find_bins(table, spec, "y")
+    [block] = T.blocks(table.coalesce(1), bins, "y").collect()
+    [cells] = T.gather(bins, iter([block]))
+    assert (cells.codes[:, cells.cell] == block.codes).all()
+    assert cells.codes.shape[1] == len(set(zip(*block.codes.tolist()))) < len(block.label)

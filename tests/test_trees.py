@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tripspark.operators import preprocessing as PP
 from tripspark.operators import trees as T
+from tripspark.operators.models import least_squares
 
 
 @pytest.fixture(scope="module")
@@ -120,3 +122,12 @@ def test_cells_hold_every_row(spark, table, spec):
     [cells] = T.gather(bins, iter([block]))
     assert (cells.codes[:, cells.cell] == block.codes).all()
     assert cells.codes.shape[1] == len(set(zip(*block.codes.tolist()))) < len(block.label)
+
+
+def test_least_squares_from_mean_labels(table, spec):
+    """Rows with equal features may be given once, with their mean label and number."""
+    every = least_squares(PP.encoder(spec).transform(table), label="y")
+    means = table.groupBy("c", "x", "z").agg(F.avg("y").alias("y"), F.count("y").alias("rows"))
+    once = least_squares(PP.encoder(spec).transform(means), label="y", weight="rows")
+    assert means.count() < table.count()
+    assert np.allclose(every[0], once[0]) and np.allclose(every[1], once[1])

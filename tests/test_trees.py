@@ -131,3 +131,26 @@ def test_least_squares_from_mean_labels(table, spec):
     once = least_squares(PP.encoder(spec).transform(means), label="y", weight="rows")
     assert means.count() < table.count()
     assert np.allclose(every[0], once[0]) and np.allclose(every[1], once[1])
+
+
+def test_stored_trees_score_like_the_loaded_model(table, spec):
+    rows = PP.encoder(spec).transform(table.unionByName(table.limit(3).withColumn("x", F.lit(None).cast("double"))))
+    for stored in (T.store_forest(table, spec, "y", 7, 6, 3), T.store_boosted(table, spec, "y", 30, 4, 0.3, 5)):
+        assert isinstance(stored, T.StoredTrees)
+        both = stored.load().transform(rows).withColumnRenamed("prediction", "loaded")
+        got = np.array(stored.transform(both).select("loaded", "prediction").collect())
+        assert len(got) == 953 and np.allclose(got[:, 0], got[:, 1], rtol=1e-12)
+
+
+def test_few_cells_need_few_passes(spark, table, spec, monkeypatch):
+    """Rows are drawn for as many trees at a time as their sums allow; the trees are the same for any number."""
+    bins = T.find_bins(table, spec, "y")
+    boosting = T.Boosting(bins, 150, 2, 0.3, 0.9, 5)
+    spark.sparkContext.setJobGroup("many boosted trees", "counts its jobs")
+    try:
+        trees = T.boost(T.blocks(table, bins, "y"), boosting)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("many boosted trees")) <= 3
+    monkeypatch.setattr(T, "SUMS_AT_ONCE", 40_000)
+    assert all((a == b).all() for a, b in zip(trees, T.boost(T.blocks(table, bins, "y"), boosting), strict=True))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripspark.functions import parse_travel_date
+from tripspark.session import UNSORTED_WRITE, settings
 
 
 def _first_null_reason(columns: list[str]) -> Column:
@@ -73,7 +74,8 @@ def with_status(tagged: DataFrame) -> DataFrame:
 
 def write_ingested(raw: DataFrame, table: str, out: str, mode: str = "overwrite") -> None:
     """Tag ``raw`` and write clean and quarantined rows under ``out`` in one scan."""
-    with_status(TAGGERS[table](raw)).write.mode(mode).partitionBy("status").parquet(out)
+    with settings(raw.sparkSession, UNSORTED_WRITE):
+        with_status(TAGGERS[table](raw)).write.mode(mode).partitionBy("status").parquet(out)
 
 
 def read_clean(spark: SparkSession, out: str, table: str) -> DataFrame:

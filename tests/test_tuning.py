@@ -3,7 +3,7 @@ import pytest
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 
 from tripspark.operators import features as FE
-from tripspark.operators.tuning import LeastSquares, cross_validate
+from tripspark.operators.tuning import LeastSquares, cross_validate, means_suffice
 from tripspark.plans.price_model import kept_flights
 from tripspark.sources.tables import read_table
 
@@ -44,3 +44,22 @@ def test_any_estimator_is_accepted_and_judged_alone(kept):
     assert [name for name, r in both.items() if r["best"]] == [lowest] and lowest != "b"
     with pytest.raises(ValueError):
         cross_validate(kept, [("a", tree), ("a", tree)])
+
+
+def test_repeated_flights_are_fitted_once_with_the_same_metrics(kept):
+    """A tree that trains on every row, as its smallest node is set, agrees with one on grouped rows."""
+    many = kept.unionByName(kept).unionByName(kept.where("travelCode % 2 = 0"))
+    sizes, fit = [], LeastSquares._fit
+
+    class Counted(LeastSquares):
+        def _fit(self, dataset):
+            sizes.append(dataset.count())
+            return fit(self, dataset)
+
+    grouped, single = DecisionTreeRegressor(maxDepth=3, seed=1), DecisionTreeRegressor(maxDepth=3, seed=1, minInfoGain=1e-12)
+    assert means_suffice(grouped) and not means_suffice(single)
+    found = {r["estimator"]: r for r in cross_validate(many, [("grouped", grouped), ("single", single), ("counted", Counted())]).collect()}
+    assert found["grouped"]["rows"] == many.count()
+    assert found["grouped"]["RMSE"] == pytest.approx(found["single"]["RMSE"], rel=1e-6)
+    assert found["grouped"]["R2"] == pytest.approx(found["single"]["R2"], rel=1e-6)
+    assert max(sizes) <= kept.count()

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tripspark.functions import parse_travel_date
 from tripspark.operators.insights import lookup_users
+from tripspark.operators.sizing import sized_shuffles
+from tripspark.session import ensure_checkpoint_dir
 
 
 def company_spend(users: DataFrame, flights: DataFrame, hotels: DataFrame) -> DataFrame:
@@ -19,8 +21,10 @@ def company_spend(users: DataFrame, flights: DataFrame, hotels: DataFrame) -> Da
 
     Rows are first added up per traveller, trip and quarter, so an account with
     very many rows is combined before it is moved, and only trips are counted
-    at the three levels.
+    at the three levels. The small result is stored, as it takes more shuffle
+    partitions the more trips there are.
     """
+    ensure_checkpoint_dir(flights.sparkSession)
     quarter = F.trunc(parse_travel_date("date"), "quarter").alias("quarter")
     none = F.lit(None).cast("double")
     rows = flights.select("userCode", "travelCode", quarter, F.col("price").alias("flight"), none.alias("hotel")).unionByName(
@@ -29,7 +33,7 @@ def company_spend(users: DataFrame, flights: DataFrame, hotels: DataFrame) -> Da
     trips = rows.groupBy("userCode", "travelCode", "quarter").agg(F.sum("flight").alias("flight"), F.sum("hotel").alias("hotel"))
     companies = lookup_users(users).select(F.col("code").alias("userCode"), "company")
     level = F.when(F.grouping_id() == 0, "quarter").when(F.grouping_id() == 1, "company").otherwise("total")
-    return (
+    spend = (
         trips.join(companies, "userCode", "left")
         .rollup("company", "quarter")
         .agg(
@@ -41,3 +45,5 @@ def company_spend(users: DataFrame, flights: DataFrame, hotels: DataFrame) -> Da
         )
         .select("level", "company", "quarter", "travellers", "trips", "flight_spend", "hotel_spend")
     )
+    with sized_shuffles(flights.sparkSession, flights.count() + hotels.count()):
+        return spend.checkpoint()

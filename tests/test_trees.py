@@ -2,6 +2,8 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from tripspark.operators import preprocessing as PP
@@ -142,6 +144,19 @@ def test_stored_trees_score_like_the_loaded_model(table, spec):
         assert len(got) == 953 and np.allclose(got[:, 0], got[:, 1], rtol=1e-12)
 
 
+def test_stored_trees_are_saved_without_loading_them(table, spec, scratch, monkeypatch):
+    rows = PP.encoder(spec).transform(table)
+    stored = T.store_forest(table, spec, "y", 5, 4, 3)
+    with monkeypatch.context() as patch:
+        patch.setattr(T.StoredTrees, "load", None)
+        PipelineModel(stages=[*PP.encoder(spec).stages, stored]).write().save(f"{scratch}/pipeline")
+    loaded = PipelineModel.load(f"{scratch}/pipeline")
+    assert isinstance(loaded.stages[-1], RandomForestRegressionModel)
+    both = stored.transform(loaded.stages[-1].transform(rows).withColumnRenamed("prediction", "loaded"))
+    got = np.array(both.select("loaded", "prediction").collect())
+    assert np.allclose(got[:, 0], got[:, 1], rtol=1e-12)
+
+
 def test_few_cells_need_few_passes(spark, table, spec, monkeypatch):
     """Rows are drawn for as many trees at a time as their sums allow; the trees are the same for any number."""
     bins = T.find_bins(table, spec, "y")

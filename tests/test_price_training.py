@@ -1,4 +1,4 @@
-"""Price training does each shared step once."""
+"""Price training does each shared step once, and the report of a published model does not need the model."""
 
 import datetime
 
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tripspark.operators import trees
 from tripspark.plans import price_model as PM
+from tripspark.sources import store
 
 
 def made_up_flights(spark):
@@ -31,3 +32,12 @@ def test_tree_models_share_the_binned_rows(spark, monkeypatch):
     assert len(found) == 1
     assert {PM.predict_test(data, model).count() for model in models.values()} == {80}
     data.release()
+
+
+def test_report_is_read_without_loading_the_model(spark, scratch, monkeypatch):
+    monkeypatch.setattr(PM, "price_model_root", lambda *_: scratch)
+    version = store.new_version()
+    report = spark.createDataFrame([("A", 1.0, 2.0, 0.9, True, "A")], "model string, MAE double, RMSE double, R2 double, best boolean, winner string")
+    store.write_metrics(report, f"{store.version_path(scratch, version)}/metrics")
+    store.publish_version(spark, scratch, version)
+    assert [tuple(r) for r in PM.price_model_info(spark, "unused").collect()] == [(version, "A", "A", 1.0, 2.0, 0.9, True)]
